@@ -8,6 +8,9 @@ import pytest
 from conftest import assert_same_rows, duck_for, table_dir
 from textcrate.plans import cast as C
 from textcrate.plans import genre as G
+from textcrate.plans import logs as LG
+from textcrate.plans import predictions as P
+from textcrate.plans import splitfiles as SF
 from textcrate.plans import tokens as K
 
 CASES = [
@@ -30,6 +33,22 @@ CASES = [
     (K.vocabulary_report, K.VOCABULARY_REPORT_SQL),
     (K.encode_plots, K.ENCODE_PLOTS_SQL),
     (K.sequence_length_profile, K.SEQUENCE_LENGTH_PROFILE_SQL),
+    (SF.load_split_files, SF.LOAD_SPLIT_FILES_SQL),
+    (SF.split_label_coverage, SF.SPLIT_LABEL_COVERAGE_SQL),
+    (SF.split_leakage, SF.SPLIT_LEAKAGE_SQL),
+    (LG.learning_curves, LG.LEARNING_CURVES_SQL),
+    (LG.final_test_accuracy, LG.FINAL_TEST_ACCURACY_SQL),
+    (LG.early_stop_epochs, LG.EARLY_STOP_EPOCHS_SQL),
+    (LG.config_ranking, LG.CONFIG_RANKING_SQL),
+    (LG.run_time_summary, LG.RUN_TIME_SUMMARY_SQL),
+    (LG.run_restart_report, LG.RUN_RESTART_REPORT_SQL),
+    (LG.training_throughput, LG.TRAINING_THROUGHPUT_SQL),
+    (P.argmax_predictions, P.ARGMAX_PREDICTIONS_SQL),
+    (P.misclassified_examples, P.MISCLASSIFIED_EXAMPLES_SQL),
+    (P.pooled_confusion_matrix, P.POOLED_CONFUSION_MATRIX_SQL),
+    (P.study_matthews, P.STUDY_MATTHEWS_SQL),
+    (P.transformer_eval_report, P.TRANSFORMER_EVAL_REPORT_SQL),
+    (P.run_accuracy_summary, P.RUN_ACCURACY_SUMMARY_SQL),
 ]
 
 

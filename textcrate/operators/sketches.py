@@ -22,10 +22,16 @@ def heavy_hitters(df: DataFrame, col: str, k: int) -> DataFrame:
     return counts.orderBy(F.desc("n"), F.col(col)).limit(2 * k)
 
 
-def approx_distinct(df: DataFrame, by: Sequence[str], col: str, rsd: float = 0.004,
+def approx_distinct(df: DataFrame, by: Sequence[str], col: str, lg_config_k: int = 16,
                     out_col: str = "distinct") -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per group."""
-    return df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out_col))
+    """HyperLogLog estimate of distinct ``col`` values per group.
+
+    Each task builds a compact DataSketches HLL per group (exact list mode
+    while small); only the sketches cross the shuffle and are unioned. With
+    ``lg_config_k = 16`` the relative standard error is about 0.4%.
+    """
+    sketch = F.hll_sketch_agg(col, lg_config_k)
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out_col))
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], col: str, qs: Sequence[float],
