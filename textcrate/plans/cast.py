@@ -19,7 +19,7 @@ from textcrate.operators import entities as E
 from textcrate.plans.genre import plots, random_split
 from textcrate.session import job_dir
 from textcrate.sources.split_files import write_label_text
-from textcrate.sources.tables import read_table
+from textcrate.sources.tables import read_table, write_table
 
 CHUNK_SIZE = 1000
 
@@ -119,8 +119,7 @@ def cast_filter_report(spark: SparkSession, base_dir: str, size: int = CHUNK_SIZ
 
 def _write_dataset(spark: SparkSession, ds: DataFrame, job: str, kind: str, out_dir: str | None) -> DataFrame:
     path = out_dir or job_dir(spark, job)
-    ds.write.mode("errorifexists").partitionBy("split").parquet(f"{path}/{kind}/table")
-    table = spark.read.parquet(f"{path}/{kind}/table")
+    table = write_table(ds, f"{path}/{kind}/table", ["split"])
     write_label_text(table, f"{path}/{kind}/files")
     return table
 

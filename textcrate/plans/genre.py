@@ -16,7 +16,7 @@ from textcrate.functions.keys import order_key
 from textcrate.operators import labels as L
 from textcrate.operators.ranking import BUCKET_BITS, assign_segments, global_rank, hash_bucket, split_three_way
 from textcrate.session import job_dir
-from textcrate.sources.tables import distinct_plots, read_table
+from textcrate.sources.tables import distinct_plots, read_table, write_table
 
 # Unicode white space or byte-order marks only (or nothing at all).
 BLANK_TEXT = r"(?U)^[\s\x{FEFF}]*$"
@@ -110,8 +110,7 @@ def genre_dataset(spark: SparkSession, base_dir: str, more_than: int = 200, cap:
     split = L.stratified_split(rows, "label", "plot_id", seed)
     out = split.select("plot_id", "plot", "label", F.col("label_id").cast("int"), "split")
     path = out_dir or job_dir(spark, "genre_dataset")
-    out.write.mode("errorifexists").partitionBy("split").parquet(path)
-    return spark.read.parquet(path).select("plot_id", "plot", "label", "label_id", "split")
+    return write_table(out, path, ["split"])
 
 
 def usable_plots(corpus: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textcrate.operators import vocab as V
 from textcrate.session import job_dir
 from textcrate.sources.split_files import parse_lines
-from textcrate.sources.tables import read_table
+from textcrate.sources.tables import read_table, write_table
 
 COLUMNS = ["line_id", "study", "chunk_size", "masked", "split", "line_no", "label_id", "text"]
 
@@ -34,9 +34,7 @@ def load_split_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
     path = out_dir or job_dir(spark, "load_split_files")
     (lines.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "label_raw", "text", "reason")
      .write.mode("errorifexists").parquet(f"{path}/quarantine"))
-    lines.where(F.col("reason").isNull()).select(*COLUMNS).write.mode("errorifexists").partitionBy("split").parquet(
-        f"{path}/lines")
-    return spark.read.parquet(f"{path}/lines").select(*COLUMNS)
+    return write_table(lines.where(F.col("reason").isNull()).select(*COLUMNS), f"{path}/lines", ["split"])
 
 
 LINES_SQL = r"""

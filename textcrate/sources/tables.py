@@ -105,3 +105,15 @@ def distinct_plots(plots: DataFrame) -> DataFrame:
     job that only reads cast lists never moves plot text.
     """
     return plots.dropDuplicates(["plot_id"])
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet under a new ``path`` (never overwriting) and
+    return the written table, read back with the same schema. Reading the
+    files back cuts the lineage, so later stages and retries start from
+    durable data instead of recomputing the whole plan."""
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
