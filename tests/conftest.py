@@ -25,6 +25,8 @@ def table_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p)
     s = local_session(8, shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not shared_dir(s, required=False):

@@ -12,6 +12,7 @@ from textcrate.plans import logs as LG
 from textcrate.plans import predictions as P
 from textcrate.plans import splitfiles as SF
 from textcrate.plans import tokens as K
+from textcrate.streaming import jobs as J
 
 CASES = [
     (G.clean_genres, G.CLEAN_GENRES_SQL),
@@ -49,6 +50,9 @@ CASES = [
     (P.study_matthews, P.STUDY_MATTHEWS_SQL),
     (P.transformer_eval_report, P.TRANSFORMER_EVAL_REPORT_SQL),
     (P.run_accuracy_summary, P.RUN_ACCURACY_SUMMARY_SQL),
+    (J.stream_plot_ingest, G.LOAD_PLOTS_SQL),
+    (J.stream_genre_day_counts, J.STREAM_GENRE_DAY_COUNTS_SQL),
+    (J.stream_early_stop, J.STREAM_EARLY_STOP_SQL),
 ]
 
 

@@ -72,3 +72,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions by value when they are sent to Python
+    workers, so executors need not have this package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
