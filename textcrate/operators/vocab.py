@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,3 +96,11 @@ def pad_truncate(ids: Column, n: int) -> Column:
     head = F.slice(ids, 1, n)
     return F.concat(head, F.array_repeat(F.lit(0), F.greatest(F.lit(0), F.lit(n) - F.size(head))).cast(
         T.ArrayType(T.IntegerType())))
+
+
+def pad_to_batch_max(df: DataFrame, batch_col: str, ids_col: str = "token_ids") -> DataFrame:
+    """Right-pad each id list with 0 to the longest list of its batch. The
+    window holds one batch (a few dozen rows), never a whole table."""
+    longest = F.max(F.size(ids_col)).over(Window.partitionBy(batch_col))
+    pad = F.array_repeat(F.lit(0), longest - F.size(ids_col)).cast(T.ArrayType(T.IntegerType()))
+    return df.withColumn(ids_col, F.concat(F.col(ids_col), pad))

@@ -9,7 +9,7 @@ space; tokens are the maximal runs of a-z.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcrate.functions import text as X
@@ -157,9 +157,7 @@ def pad_batches(spark: SparkSession, base_dir: str, size: int = 16, n: int = SEQ
     ids = V.encode_sequences(corpus, "plot", "plot_id", vocab, n, pad=False)
     ranked = global_rank(V.quantile_bucket(ids, "plot_id"), ["plot_id"], F.col("_qb"), rank_col="_rank")
     batched = ranked.withColumn("batch_id", F.floor((F.col("_rank") - 1) / size).cast("long"))
-    longest = F.max("length").over(Window.partitionBy("batch_id"))
-    padded = F.concat("token_ids", F.array_repeat(F.lit(0), longest - F.col("length")).cast("array<int>"))
-    return batched.select("plot_id", "batch_id", "length", padded.alias("token_ids"))
+    return V.pad_to_batch_max(batched, "batch_id").select("plot_id", "batch_id", "length", "token_ids")
 
 
 def sequence_length_profile(spark: SparkSession, base_dir: str) -> DataFrame:
