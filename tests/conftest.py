@@ -1,74 +1,7 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the tables."""
+"""Fixtures for the library tests (defined in ``conftest_shared``)."""
 
 from __future__ import annotations
 
-import math
-import os
-import tempfile
-from datetime import date, datetime
+from conftest_shared import spark
 
-import duckdb
-import pytest
-
-from textcrate.session import local_session, shared_dir, use_checkpoint_dir
-
-TABLES = ("film_plots", "labelled_lines", "word_vectors", "epoch_log", "step_log", "prediction_scores")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p)
-    s = local_session(8, shuffle_partitions=8)
-    s.sparkContext.setLogLevel("ERROR")
-    if not shared_dir(s, required=False):
-        use_checkpoint_dir(s, tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir()))
-    yield s
-
-
-def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return 0.0 if abs(v) < 1e-12 else float(f"{v:.9g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, date):
-        return v.isoformat()
-    if isinstance(v, bytearray):
-        return bytes(v)
-    return v
-
-
-def normalized_rows(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def assert_same_rows(spark_df, con, sql: str):
-    got = normalized_rows([tuple(r) for r in spark_df.collect()])
-    cols = spark_df.columns
-    want_rel = con.execute(f"SELECT {', '.join(cols)} FROM ({sql}) AS q")
-    want = normalized_rows(want_rel.fetchall())
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    for a, b in zip(got, want):
-        assert a == b, f"Spark {a!r} != SQL {b!r}"
+__all__ = ["spark"]

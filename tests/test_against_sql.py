@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, table_dir
+from conftest_shared import assert_same_rows, duck_for, table_dir
 from textcrate.plans import cast as C
 from textcrate.plans import genre as G
 from textcrate.plans import logs as LG

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from conftest_shared import table_dir
 from textcrate.plans import cast as C
 from textcrate.plans import genre as G
 from textcrate.plans import logs as LG
