@@ -11,9 +11,14 @@ from textcrate.functions import text as X
 CAST_SENTINELS = ("Unknown", "")
 
 
+def has_cast(col: str = "cast_list"):
+    """The entity list is present: not null, ``Unknown`` or empty."""
+    return F.col(col).isNotNull() & ~F.col(col).isin(list(CAST_SENTINELS))
+
+
 def with_cast(df: DataFrame, col: str = "cast_list") -> DataFrame:
-    """Rows whose entity list is present: not null, ``Unknown`` or empty."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(CAST_SENTINELS)))
+    """Rows whose entity list is present."""
+    return df.where(has_cast(col))
 
 
 def explode_entities(df: DataFrame, col: str = "cast_list", id_col: str = "plot_id",

@@ -24,36 +24,41 @@ from textcrate.sources.tables import read_table, write_table
 CHUNK_SIZE = 1000
 
 
-def mentions_of(corpus: DataFrame) -> DataFrame:
-    return E.explode_entities(E.with_cast(corpus))
+def cast_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct ``(plot_id, cast_list)`` of plots with a cast; the sentinel
+    filter runs in the scan and no other column is read."""
+    return plots(spark, base_dir, ["cast_list"], where=E.has_cast())
+
+
+def mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.explode_entities(cast_lists(spark, base_dir))
 
 
 def cast_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per credited name: plot_id, position, entity."""
-    return mentions_of(plots(spark, base_dir)).select("plot_id", F.col("position").cast("int"), "entity")
+    return mentions(spark, base_dir).select("plot_id", F.col("position").cast("int"), "entity")
 
 
 def cast_mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mentions, distinct plots and first mention per name."""
-    return E.entity_counts(mentions_of(plots(spark, base_dir)))
+    return E.entity_counts(mentions(spark, base_dir))
 
 
-def top_of(corpus: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
-    m = mentions_of(corpus)
+def top_of(spark: SparkSession, base_dir: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    m = mentions(spark, base_dir)
     return m, E.top_entities(E.entity_counts(m), k)
 
 
 def top_cast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most mentioned names with their rank as ``label_id``."""
-    _, top = top_of(plots(spark, base_dir), k)
+    _, top = top_of(spark, base_dir, k)
     return top.select("entity", "n", "label_id")
 
 
 def top_cast_plots(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Every mention of a top name, with the plot text."""
-    corpus = plots(spark, base_dir)
-    m, top = top_of(corpus, k)
-    rows = E.entity_documents(m, top, corpus.select("plot_id", "plot"))
+    m, top = top_of(spark, base_dir, k)
+    rows = E.entity_documents(m, top, plots(spark, base_dir, ["plot"]))
     return rows.select("plot_id", F.col("position").cast("int"), "entity", "label_id", "plot")
 
 
@@ -62,9 +67,8 @@ def top_cast_length_stats(spark: SparkSession, base_dir: str, k: int = 10,
     """Per top name and overall (entity null): mentions, longest plot, long
     mentions and the chunks they give. Only plot lengths are joined, never
     the text."""
-    corpus = plots(spark, base_dir)
-    m, top = top_of(corpus, k)
-    lengths = corpus.select("plot_id", F.length("plot").alias("chars"))
+    m, top = top_of(spark, base_dir, k)
+    lengths = plots(spark, base_dir, [F.length("plot").alias("chars")])
     rows = E.entity_documents(m, top, lengths)
     return rows.rollup("entity").agg(
         F.count(F.lit(1)).alias("mentions"),
@@ -76,21 +80,22 @@ def top_cast_length_stats(spark: SparkSession, base_dir: str, k: int = 10,
 
 def plot_chunks(spark: SparkSession, base_dir: str, size: int = CHUNK_SIZE) -> DataFrame:
     """Consecutive ``size``-character chunks of every plot longer than ``size``."""
-    return E.chunk_rows(plots(spark, base_dir).select("plot_id", "plot"), "plot", size).select(
+    return E.chunk_rows(plots(spark, base_dir, ["plot"], where=F.length("plot") > size), "plot", size).select(
         "plot_id", F.col("chunk_no").cast("int"), "text")
 
 
-def top_cast_chunks(corpus: DataFrame, k: int = 10, size: int = CHUNK_SIZE) -> DataFrame:
-    """One row per chunk of a plot for each mention of a top name."""
-    m, top = top_of(corpus, k)
-    rows = E.entity_documents(m, top, corpus.select("plot_id", "plot"))
+def top_cast_chunks(spark: SparkSession, base_dir: str, k: int = 10, size: int = CHUNK_SIZE) -> DataFrame:
+    """One row per chunk of a plot for each mention of a top name. Only
+    plots longer than one chunk are read with their text."""
+    m, top = top_of(spark, base_dir, k)
+    rows = E.entity_documents(m, top, plots(spark, base_dir, ["plot"], where=F.length("plot") > size))
     chunks = E.chunk_rows(rows, "plot", size, "text")
     return chunks.withColumn("example_id", F.concat_ws(":", "plot_id", "position", "chunk_no"))
 
 
 def mask_chunks_whole_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Top-name chunks with the row's own name masked as whole words."""
-    chunks = top_cast_chunks(plots(spark, base_dir), k)
+    chunks = top_cast_chunks(spark, base_dir, k)
     masked = E.mask_entity(chunks, "text", "entity", mode="word")
     return masked.select("plot_id", F.col("position").cast("int"), F.col("chunk_no").cast("int"),
                          "entity", "text")
@@ -99,7 +104,7 @@ def mask_chunks_whole_words(spark: SparkSession, base_dir: str, k: int = 10) ->
 def cast_filter_report(spark: SparkSession, base_dir: str, size: int = CHUNK_SIZE) -> DataFrame:
     """Corpus and name counts before and after each cleaning step, one row."""
     raw = read_table(spark, base_dir, "film_plots").select("plot_id")
-    corpus = plots(spark, base_dir)
+    corpus = plots(spark, base_dir, ["cast_list", F.length("plot").alias("chars")])
     with_cast = E.with_cast(corpus)
     pieces = with_cast.select(F.explode(X.all_name_pieces(F.col("cast_list"))).alias("name"))
     names = pieces.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
@@ -110,7 +115,7 @@ def cast_filter_report(spark: SparkSession, base_dir: str, size: int = CHUNK_SIZ
         F.count(F.lit(1)).alias("plots"),
         F.count_if(F.col("cast_list").isNotNull() & ~F.col("cast_list").isin(list(E.CAST_SENTINELS))).alias("plots_with_cast"),
         F.count_if(F.col("cast_list").isNotNull() & ~F.col("cast_list").isin(list(E.CAST_SENTINELS))
-                   & (F.length("plot") > size)).alias("long_plots_with_cast"))
+                   & (F.col("chars") > size)).alias("long_plots_with_cast"))
     read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
     out = read.crossJoin(plot_stats).crossJoin(name_stats)
     return out.select("rows_read", "plots", "plots_with_cast", "names_before", "names_after",
@@ -128,7 +133,7 @@ def cast_dataset(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 42
                  out_dir: str | None = None) -> DataFrame:
     """Unmasked top-name chunks split 64/16/20; the table and the headerless
     ``label_id,text`` files per split are written under ``unmasked/``."""
-    chunks = top_cast_chunks(plots(spark, base_dir), k)
+    chunks = top_cast_chunks(spark, base_dir, k)
     ds = random_split(chunks, "example_id", seed).select(
         "example_id", "plot_id", "entity", F.col("label_id").cast("int"), F.col("chunk_no").cast("int"),
         "text", "split")
@@ -140,7 +145,7 @@ def cast_dataset_masked(spark: SparkSession, base_dir: str, k: int = 10, seed: i
                         out_dir: str | None = None) -> DataFrame:
     """As :func:`cast_dataset`, with each chunk's own name masked by the
     original substring rule, written under ``masked/``."""
-    chunks = top_cast_chunks(plots(spark, base_dir), k)
+    chunks = top_cast_chunks(spark, base_dir, k)
     masked = E.mask_entity(chunks, "text", "entity", mode="substring")
     ds = random_split(masked, "example_id", seed).select(
         "example_id", "plot_id", "entity", F.col("label_id").cast("int"), "text", "split")
@@ -150,7 +155,7 @@ def cast_dataset_masked(spark: SparkSession, base_dir: str, k: int = 10, seed: i
 
 def cast_dataset_by_plot(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """Top-name chunks split by whole plots, so no plot spans two splits."""
-    chunks = top_cast_chunks(plots(spark, base_dir), k)
+    chunks = top_cast_chunks(spark, base_dir, k)
     plot_split = random_split(chunks.select("plot_id").distinct(), "plot_id", seed)
     return chunks.join(plot_split, "plot_id").select(
         "example_id", "plot_id", F.col("label_id").cast("int"), "text", "split")
@@ -160,8 +165,7 @@ def approx_cast_counts(spark: SparkSession, base_dir: str, k: int = 100) -> Data
     """The most mentioned names with their mention counts (up to ``2k``)."""
     from textcrate.operators.sketches import heavy_hitters
 
-    m = mentions_of(plots(spark, base_dir))
-    return heavy_hitters(m, "entity", k)
+    return heavy_hitters(mentions(spark, base_dir), "entity", k)
 
 
 # Reference SQL (DuckDB) for the exact cast jobs. ``MENTIONS_SQL`` defines the

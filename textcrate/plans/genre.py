@@ -22,9 +22,20 @@ from textcrate.sources.tables import distinct_plots, read_table, write_table
 BLANK_TEXT = r"(?U)^[\s\x{FEFF}]*$"
 
 
-def plots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct plot records of ``base_dir``."""
-    return distinct_plots(read_table(spark, base_dir, "film_plots"))
+def plots(spark: SparkSession, base_dir: str, cols=None, where: Column | None = None) -> DataFrame:
+    """Distinct plot records of ``base_dir`` (``plot_id`` plus ``cols``, all
+    columns by default), keeping rows that satisfy ``where``. The filter is
+    applied before de-duplication, so it is pushed into the Parquet scan."""
+    raw = read_table(spark, base_dir, "film_plots")
+    if where is not None:
+        raw = raw.where(where)
+    return distinct_plots(raw, cols)
+
+
+def genre_usable() -> Column:
+    """Origin exactly one of the genre origins; genre present and not a sentinel."""
+    return (F.col("origin").isin(list(L.GENRE_ORIGINS)) & F.col("genre").isNotNull()
+            & ~F.col("genre").isin(list(L.GENRE_SENTINELS)))
 
 
 def is_blank(c: Column) -> Column:
@@ -37,9 +48,16 @@ def cleaned_genres(corpus: DataFrame) -> DataFrame:
     return kept.withColumn("label", L.merge_labels(F.col("genre"), L.GENRE_SYNONYMS))
 
 
+def genre_rows(spark: SparkSession, base_dir: str, cols=()) -> DataFrame:
+    """Distinct usable genre plots with ``origin``, merged ``label`` and
+    ``cols``; the origin and genre filters run in the scan."""
+    p = plots(spark, base_dir, ["origin", "genre", *cols], where=genre_usable())
+    return p.withColumn("label", L.merge_labels(F.col("genre"), L.GENRE_SYNONYMS))
+
+
 def clean_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per kept plot: plot_id, origin, merged label and plot text."""
-    return cleaned_genres(plots(spark, base_dir)).select("plot_id", "origin", "label", "plot")
+    return genre_rows(spark, base_dir, ["plot"]).select("plot_id", "origin", "label", "plot")
 
 
 CLEAN_GENRES_SQL = """
@@ -54,7 +72,7 @@ WHERE origin IN ('American', 'British') AND genre IS NOT NULL AND genre <> 'unkn
 
 def genre_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plots per cleaned label and the label's share of all kept plots."""
-    return L.class_counts(cleaned_genres(plots(spark, base_dir)), "label", share=True)
+    return L.class_counts(genre_rows(spark, base_dir), "label", share=True)
 
 
 GENRE_CLASS_COUNTS_SQL = f"""
@@ -70,7 +88,7 @@ def frequent_label_dictionary(cleaned: DataFrame, more_than: int) -> DataFrame:
 
 def genre_label_dictionary(spark: SparkSession, base_dir: str, more_than: int = 200) -> DataFrame:
     """Frequent labels numbered from 0 in byte order, with their counts."""
-    d = frequent_label_dictionary(cleaned_genres(plots(spark, base_dir)), more_than)
+    d = frequent_label_dictionary(genre_rows(spark, base_dir), more_than)
     return d.select("label", "label_id", "n")
 
 
@@ -82,20 +100,20 @@ SELECT label, CAST(row_number() OVER (ORDER BY CAST(label AS BLOB)) - 1 AS INTEG
 
 def cap_per_genre(spark: SparkSession, base_dir: str, cap: int = 100, seed: int = 42) -> DataFrame:
     """At most ``cap`` random plots per cleaned label; smaller labels whole."""
-    c = cleaned_genres(plots(spark, base_dir)).select("plot_id", "label")
+    c = genre_rows(spark, base_dir).select("plot_id", "label")
     return L.cap_per_class(c, "label", cap, "plot_id", seed)
 
 
 def stratified_genre_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """80/20 train/test split of the cleaned plots keeping label shares."""
-    c = cleaned_genres(plots(spark, base_dir)).select("plot_id", "label")
+    c = genre_rows(spark, base_dir).select("plot_id", "label")
     return L.stratified_split(c, "label", "plot_id", seed).select("plot_id", "label", "split")
 
 
-def balanced_genre_rows(corpus: DataFrame, more_than: int = 200, cap: int = 100,
+def balanced_genre_rows(cleaned: DataFrame, more_than: int = 200, cap: int = 100,
                         seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Cleaned, frequent, capped and label-encoded rows, plus the dictionary."""
-    cleaned = cleaned_genres(corpus)
+    """Frequent, capped and label-encoded rows of cleaned genre rows (with a
+    ``label`` column), plus the dictionary."""
     dictionary = frequent_label_dictionary(cleaned, more_than)
     frequent = cleaned.join(F.broadcast(dictionary.select("label", "label_id")), "label")
     capped = L.cap_per_class(frequent, "label", cap, "plot_id", seed)
@@ -106,7 +124,7 @@ def genre_dataset(spark: SparkSession, base_dir: str, more_than: int = 200, cap:
                   seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Balanced, encoded genre dataset with a stratified 80/20 split, written
     as a Parquet table and read back (which also cuts the lineage)."""
-    rows, _ = balanced_genre_rows(plots(spark, base_dir), more_than, cap, seed)
+    rows, _ = balanced_genre_rows(genre_rows(spark, base_dir, ["plot"]), more_than, cap, seed)
     split = L.stratified_split(rows, "label", "plot_id", seed)
     out = split.select("plot_id", "plot", "label", F.col("label_id").cast("int"), "split")
     path = out_dir or job_dir(spark, "genre_dataset")
@@ -118,6 +136,12 @@ def usable_plots(corpus: DataFrame) -> DataFrame:
     return corpus.where(~is_blank(F.col("plot")))
 
 
+def usable_plot_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of distinct plots whose text is not blank; the text never leaves
+    the scan stage."""
+    return plots(spark, base_dir, [], where=~is_blank(F.col("plot")))
+
+
 def random_split(df: DataFrame, id_col: str, seed: int = 42, test: float = 0.2,
                  valid: float = 0.2, salt: str = "split", out_col: str = "split") -> DataFrame:
     """Exact, unstratified 64/16/20 (by default) split on a hash order."""
@@ -129,7 +153,7 @@ def random_split(df: DataFrame, id_col: str, seed: int = 42, test: float = 0.2,
 
 def random_split_plots(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Each usable distinct plot in exactly one of train, valid and test."""
-    return random_split(usable_plots(plots(spark, base_dir)).select("plot_id"), "plot_id", seed)
+    return random_split(usable_plot_ids(spark, base_dir), "plot_id", seed)
 
 
 def shuffle_positions(df: DataFrame, id_col: str, seed: int, salt: str = "shuffle",
@@ -142,14 +166,14 @@ def shuffle_positions(df: DataFrame, id_col: str, seed: int, salt: str = "shuffl
 
 
 def shuffle_plots(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    return shuffle_positions(plots(spark, base_dir).select("plot_id"), "plot_id", seed)
+    return shuffle_positions(plots(spark, base_dir, []), "plot_id", seed)
 
 
 def origin_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per raw origin: plots, missing genres, missing casts, long plots and
     the longest plot, to see what each cleaning filter removes."""
-    p = plots(spark, base_dir)
-    n = F.length("plot")
+    p = plots(spark, base_dir, ["origin", "genre", "cast_list", F.length("plot").alias("chars")])
+    n = F.col("chars")
     return p.groupBy("origin").agg(
         F.count(F.lit(1)).alias("plots"),
         F.count_if(F.col("genre").isNull() | F.col("genre").isin("", "unknown")).alias("genre_missing"),

@@ -54,7 +54,7 @@ def genre_sequence_rows(spark: SparkSession, base_dir: str, more_than: int = 200
                         seed: int = 42, n: int = SEQUENCE_LENGTH) -> tuple[DataFrame, DataFrame]:
     """Balanced genre rows encoded with a vocabulary over those rows, split
     64/16/20 at random. Returns (rows with plot text, vocabulary)."""
-    rows, _ = G.balanced_genre_rows(G.plots(spark, base_dir), more_than, cap, seed)
+    rows, _ = G.balanced_genre_rows(G.genre_rows(spark, base_dir, ["plot"]), more_than, cap, seed)
     rows = rows.select("plot_id", "plot", F.col("label_id").cast("int"))
     vocab = V.build_vocabulary(V.token_counts(V.token_rows(rows, "plot", "plot_id"), "plot_id"), "plot_id")
     enc = V.encode_sequences(rows, "plot", "plot_id", vocab, n)
@@ -340,7 +340,7 @@ def predict_genres(spark: SparkSession, base_dir: str, more_than: int = 200, cap
     """Score every distinct plot with the classifier fitted on the genre
     dataset's train rows; decode the prediction with the label dictionary."""
     path = out_dir or job_dir(spark, "predict_genres")
-    corpus = G.plots(spark, base_dir).select("plot_id", F.coalesce("plot", F.lit("")).alias("plot"))
+    corpus = G.plots(spark, base_dir, [F.coalesce("plot", F.lit("")).alias("plot")])
     ds = G.genre_dataset(spark, base_dir, more_than, cap, seed, out_dir=f"{path}/dataset")
     train = ds.where(F.col("split") == "train")
     if MD.is_empty(train):

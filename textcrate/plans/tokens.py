@@ -18,7 +18,7 @@ from textcrate.operators import labels as L
 from textcrate.operators import sketches as S
 from textcrate.operators import vocab as V
 from textcrate.operators.ranking import BUCKET_BITS, global_rank, hash_bucket
-from textcrate.plans.genre import cleaned_genres, plots, usable_plots
+from textcrate.plans.genre import genre_rows, plots, usable_plot_ids
 
 SEQUENCE_LENGTH = 200
 MIN_COUNT = 3
@@ -38,7 +38,7 @@ tokens AS (
 
 def normalize_plots(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct plot: its normalised text."""
-    return plots(spark, base_dir).select("plot_id", X.normalize(F.col("plot")).alias("normalized"))
+    return plots(spark, base_dir, ["plot"]).select("plot_id", X.normalize(F.col("plot")).alias("normalized"))
 
 
 NORMALIZE_PLOTS_SQL = TOKENS_SQL + "SELECT plot_id, normalized FROM norm"
@@ -46,7 +46,7 @@ NORMALIZE_PLOTS_SQL = TOKENS_SQL + "SELECT plot_id, normalized FROM norm"
 
 def plot_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per token of each distinct plot, with its 0-based position."""
-    return V.token_rows(plots(spark, base_dir), "plot", "plot_id").select(
+    return V.token_rows(plots(spark, base_dir, ["plot"]), "plot", "plot_id").select(
         "plot_id", F.col("position").cast("int"), "token")
 
 
@@ -59,7 +59,7 @@ def corpus_token_counts(corpus: DataFrame) -> DataFrame:
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences, documents and first occurrence of every token."""
-    return corpus_token_counts(plots(spark, base_dir))
+    return corpus_token_counts(plots(spark, base_dir, ["plot"]))
 
 
 TOKEN_COUNTS_SQL = TOKENS_SQL + """
@@ -77,7 +77,7 @@ def corpus_vocabulary(corpus: DataFrame, min_count: int = MIN_COUNT) -> DataFram
 def plot_vocabulary(spark: SparkSession, base_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """'' 0, UNK 1, then tokens seen at least ``min_count`` times numbered
     from 2 in order of first occurrence."""
-    return corpus_vocabulary(plots(spark, base_dir), min_count).select("token", "token_id", "n")
+    return corpus_vocabulary(plots(spark, base_dir, ["plot"]), min_count).select("token", "token_id", "n")
 
 
 PLOT_VOCABULARY_SQL = TOKENS_SQL + """,
@@ -90,7 +90,7 @@ UNION ALL SELECT '', 0, NULL UNION ALL SELECT 'UNK', 1, NULL
 
 def vocabulary_report(spark: SparkSession, base_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Token totals and what the minimum-count pruning removes, one row."""
-    corpus = plots(spark, base_dir)
+    corpus = plots(spark, base_dir, ["plot"])
     per_plot = corpus.select(F.size(X.tokens(F.col("plot"))).alias("k"))
     plot_stats = per_plot.agg(F.count(F.lit(1)).alias("plots"), F.sum("k").cast("long").alias("tokens"),
                               F.count_if(F.col("k") == 0).alias("empty_plots"))
@@ -118,7 +118,7 @@ SELECT (SELECT count(*) FROM toks) AS plots,
 def encode_plots(spark: SparkSession, base_dir: str, n: int = SEQUENCE_LENGTH,
                  min_count: int = MIN_COUNT) -> DataFrame:
     """Every distinct plot as ``n`` vocabulary ids plus its true length."""
-    corpus = plots(spark, base_dir).select("plot_id", "plot")
+    corpus = plots(spark, base_dir, ["plot"])
     vocab = corpus_vocabulary(corpus, min_count)
     return V.encode_sequences(corpus, "plot", "plot_id", vocab, n)
 
@@ -141,7 +141,7 @@ def training_batches(spark: SparkSession, base_dir: str, size: int = 16, epochs:
                      seed: int = 42) -> DataFrame:
     """Per epoch, an independent random order of the usable plots cut into
     batches of ``size``; exact ranks per epoch, bucket by bucket."""
-    ids = usable_plots(plots(spark, base_dir)).select("plot_id")
+    ids = usable_plot_ids(spark, base_dir)
     per_epoch = ids.crossJoin(spark.range(epochs).select(F.col("id").cast("int").alias("epoch")))
     keyed = per_epoch.withColumn("_key", order_key("batch", seed, "epoch", "plot_id"))
     ranked = global_rank(keyed, ["_key", "plot_id"], hash_bucket("_key", BUCKET_BITS), ["epoch"], "_rank")
@@ -152,7 +152,7 @@ def pad_batches(spark: SparkSession, base_dir: str, size: int = 16, n: int = SEQ
                 min_count: int = MIN_COUNT) -> DataFrame:
     """Plots in ``plot_id`` order cut into batches of ``size``; each id list
     (first ``n`` ids, unpadded) right-padded with 0 to its batch's longest."""
-    corpus = plots(spark, base_dir).select("plot_id", "plot")
+    corpus = plots(spark, base_dir, ["plot"])
     vocab = corpus_vocabulary(corpus, min_count)
     ids = V.encode_sequences(corpus, "plot", "plot_id", vocab, n, pad=False)
     ranked = global_rank(V.quantile_bucket(ids, "plot_id"), ["plot_id"], F.col("_qb"), rank_col="_rank")
@@ -163,7 +163,7 @@ def pad_batches(spark: SparkSession, base_dir: str, size: int = 16, n: int = SEQ
 def sequence_length_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cleaned genre label: token counts and how many plots a limit of
     140, 200 or 280 tokens would truncate."""
-    c = cleaned_genres(plots(spark, base_dir)).select("label", F.size(X.tokens(F.col("plot"))).alias("k"))
+    c = genre_rows(spark, base_dir, [F.size(X.tokens(F.col("plot"))).alias("k")]).select("label", "k")
     return c.groupBy("label").agg(
         F.count(F.lit(1)).alias("plots"), F.avg("k").alias("mean_tokens"), F.max("k").cast("int").alias("max_tokens"),
         *[F.count_if(F.col("k") > lim).alias(f"over_{lim}") for lim in (140, 200, 280)])
@@ -185,12 +185,12 @@ FROM c GROUP BY label
 
 def approx_token_counts(spark: SparkSession, base_dir: str, k: int = 1000) -> DataFrame:
     """The most frequent tokens and their occurrence counts (up to ``2k``)."""
-    return S.heavy_hitters(V.token_rows(plots(spark, base_dir), "plot", "plot_id"), "token", k)
+    return S.heavy_hitters(V.token_rows(plots(spark, base_dir, ["plot"]), "plot", "plot_id"), "token", k)
 
 
 def approx_distinct_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact plots and estimated distinct tokens per cleaned genre label."""
-    c = cleaned_genres(plots(spark, base_dir)).select("plot_id", "label", "plot")
+    c = genre_rows(spark, base_dir, ["plot"]).select("plot_id", "label", "plot")
     sizes = L.class_counts(c, "label").withColumnRenamed("n", "plots")
     est = S.approx_distinct(V.token_rows(c, "plot", "plot_id", ["label"]), ["label"], "token",
                             out_col="distinct_tokens")
@@ -201,6 +201,6 @@ def approx_distinct_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_plot_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact plots and approximate 50th, 90th and 99th percentile plot
     length per raw origin."""
-    p = plots(spark, base_dir).select("origin", F.length("plot").alias("chars"))
+    p = plots(spark, base_dir, ["origin", F.length("plot").alias("chars")])
     q = S.approx_quantiles(p, ["origin"], "chars", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return q.select("origin", F.col("n").alias("plots"), *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])

@@ -96,15 +96,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def distinct_plots(plots: DataFrame) -> DataFrame:
-    """Collapse verbatim repeats of plot records.
-
-    Records that share a ``plot_id`` are copies of one record, so the key
-    alone decides. Keying on ``plot_id`` (instead of every column) lets
-    Catalyst prune the columns a job does not need before the shuffle, so a
-    job that only reads cast lists never moves plot text.
+def distinct_plots(plots: DataFrame, cols=None) -> DataFrame:
+    """Collapse verbatim repeats of plot records, keeping ``plot_id`` and
+    ``cols`` (names or column expressions; all columns when omitted).
+
+    Records that share a ``plot_id`` are copies of one record, so distinct
+    ``(plot_id, cols...)`` rows are exactly the distinct records projected to
+    ``cols``. Projecting first means the de-duplicating shuffle only moves
+    what the job needs (a job that reads cast lists never moves plot text, a
+    length statistic moves a number), and it runs as a hash aggregate rather
+    than a sort. Row filters applied before this call reach the Parquet scan.
     """
-    return plots.dropDuplicates(["plot_id"])
+    if cols is not None:
+        plots = plots.select("plot_id", *cols)
+    return plots.distinct()
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
