@@ -33,9 +33,12 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Point the session's checkpoint folder at ``path`` (only where unset)."""
+    """Point the session's checkpoint folder at ``path`` (only where unset).
+
+    ``spark.checkpoint.dir`` is a static setting, so the folder is recorded on
+    the SparkContext, where ``shared_dir`` finds it.
+    """
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
