@@ -61,3 +61,11 @@ CASES = [
 def test_matches_sql(spark, folder, query, sql):
     base = table_dir(folder)
     assert_same_rows(query(spark, base), duck_for(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_label_dictionary_with_low_threshold(spark, folder):
+    base = table_dir(folder)
+    got = G.genre_label_dictionary(spark, base, more_than=1)
+    assert got.count() > 1
+    assert_same_rows(got, duck_for(base), G.GENRE_LABEL_DICTIONARY_SQL.replace("> 200", "> 1"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textcrate.functions.keys import order_key
-from textcrate.operators.ranking import BUCKET_BITS, assign_segments, ceil_share, hash_bucket
+from textcrate.operators.ranking import (BUCKET_BITS, assign_segments, byte_prefix_bucket, ceil_share,
+                                         global_rank, hash_bucket)
 
 # Origins kept for the genre task.
 GENRE_ORIGINS = ("American", "British")
@@ -38,10 +39,15 @@ def merge_labels(c: Column, mapping: Mapping[str, str]) -> Column:
 
 
 def class_counts(df: DataFrame, col: str, share: bool = False) -> DataFrame:
-    """Rows per non-null label, with the label's share of all counted rows."""
+    """Rows per non-null label, with the label's share of all counted rows.
+
+    The total is a one-row aggregate joined to every label, so the label
+    table is never gathered into one partition."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     if share:
-        counts = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+        total = counts.agg(F.sum("n").alias("_total"))
+        counts = (counts.crossJoin(F.broadcast(total))
+                  .withColumn("share", F.col("n") / F.col("_total")).drop("_total"))
     return counts
 
 
@@ -55,23 +61,24 @@ def keep_frequent_labels(df: DataFrame, col: str, more_than: int) -> DataFrame:
 def label_dictionary(counts: DataFrame, col: str = "label", id_col: str = "label_id") -> DataFrame:
     """Number labels densely from 0 in ascending binary (UTF-8 byte) order.
 
-    The input is one row per label, so the single ordered window runs over a
-    table the size of the label set, not of the corpus.
+    The input is one row per label. Labels are ranked bucket by bucket (by
+    first byte), so even a long tail of labels is never sorted in one task.
     """
-    w = Window.orderBy(F.col(col).cast("binary"))
-    return counts.withColumn(id_col, (F.row_number().over(w) - 1).cast("int"))
+    ranked = global_rank(counts, [F.col(col).cast("binary")], byte_prefix_bucket(col), rank_col="_rank")
+    return ranked.withColumn(id_col, (F.col("_rank") - 1).cast("int")).drop("_rank")
 
 
 def encode_labels(df: DataFrame, dictionary: DataFrame, col: str = "label") -> DataFrame:
-    """Attach ``label_id`` from the dictionary (a small broadcast side)."""
-    return df.join(F.broadcast(dictionary.select(col, "label_id")), col)
+    """Attach ``label_id`` from the dictionary. Adaptive execution broadcasts
+    the dictionary once its measured size is known to be small."""
+    return df.join(dictionary.select(col, "label_id"), col)
 
 
 def decode_labels(df: DataFrame, dictionary: DataFrame, id_col: str = "prediction",
                   out_col: str = "label") -> DataFrame:
     """Map predicted ids back to label names."""
     d = dictionary.select(F.col("label_id").alias(id_col), F.col("label").alias(out_col))
-    return df.join(F.broadcast(d), id_col, "left")
+    return df.join(d, id_col, "left")
 
 
 def cap_per_class(df: DataFrame, col: str, cap: int, id_col: str, seed: int,
@@ -95,20 +102,23 @@ def cap_per_class(df: DataFrame, col: str, cap: int, id_col: str, seed: int,
 def stratified_quota(counts: DataFrame, col: str, test: float = 0.2) -> DataFrame:
     """Per-label test quota: floor of each share, leftovers of the
     ``ceil(test N)`` total to the largest remainders, ties by label bytes.
-    One row per label, so the ordered window is label-sized."""
+
+    Totals come from a one-row aggregate, and the remainder order is an
+    exact rank bucketed by (remainder, first label byte), so no step gathers
+    the label table into one partition."""
     from fractions import Fraction
 
     f = Fraction(test).limit_denominator(10 ** 6)
     scaled = F.col("n") * F.lit(f.numerator)
     base = F.floor(scaled / F.lit(f.denominator)).cast("long")
     rem = (scaled - base * F.lit(f.denominator)).cast("long")
-    all_rows = Window.partitionBy()
-    order = Window.orderBy(F.desc("_rem"), F.col(col).cast("binary"))
-    q = (counts.withColumn("_base", base).withColumn("_rem", rem)
-         .withColumn("_extra", ceil_share(F.sum("n").over(all_rows), test) - F.sum("_base").over(all_rows))
-         .withColumn("_pos", F.row_number().over(order)))
-    return q.select(col, (F.col("_base") + F.when(F.col("_pos") <= F.col("_extra"), 1).otherwise(0))
-                    .cast("long").alias("quota"))
+    q = counts.withColumn("_base", base).withColumn("_rem", rem)
+    totals = q.agg((ceil_share(F.sum("n"), test) - F.sum("_base")).alias("_extra"))
+    bucket = (F.lit(f.denominator - 1) - F.col("_rem")) * F.lit(256) + byte_prefix_bucket(col)
+    ranked = global_rank(q.crossJoin(F.broadcast(totals)), [F.desc("_rem"), F.col(col).cast("binary")],
+                         bucket, rank_col="_pos")
+    return ranked.select(col, (F.col("_base") + F.when(F.col("_pos") <= F.col("_extra"), 1).otherwise(0))
+                         .cast("long").alias("quota"))
 
 
 def stratified_split(df: DataFrame, col: str, id_col: str, seed: int = 42,

@@ -28,6 +28,14 @@ def hash_bucket(key: Column | str, bits: int = BUCKET_BITS) -> Column:
     return F.shiftright(k, 64 - bits)
 
 
+def byte_prefix_bucket(c: Column | str) -> Column:
+    """Bucket of a string by its first UTF-8 byte (0 for the empty string);
+    non-decreasing in the string's binary order, with at most 256 values."""
+    col = F.col(c) if isinstance(c, str) else c
+    first = F.conv(F.hex(F.substring(col.cast("binary"), 1, 1)), 16, 10).cast("long")
+    return F.coalesce(first, F.lit(0).cast("long"))
+
+
 def _bucket_table(df: DataFrame, groups: list[str], group_info: DataFrame | None) -> DataFrame:
     counts = df.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -115,7 +115,7 @@ def balanced_genre_rows(cleaned: DataFrame, more_than: int = 200, cap: int = 100
     """Frequent, capped and label-encoded rows of cleaned genre rows (with a
     ``label`` column), plus the dictionary."""
     dictionary = frequent_label_dictionary(cleaned, more_than)
-    frequent = cleaned.join(F.broadcast(dictionary.select("label", "label_id")), "label")
+    frequent = L.encode_labels(cleaned, dictionary)
     capped = L.cap_per_class(frequent, "label", cap, "plot_id", seed)
     return capped, dictionary
 
@@ -195,15 +195,18 @@ FROM (SELECT DISTINCT * FROM film_plots) GROUP BY origin
 
 def load_plots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean corpus table: declared schema, verbatim repeats once, blank plots
-    quarantined (with a reason) under ``<out>/quarantine``, the rest written
-    unchanged under ``<out>/plots``."""
+    quarantined (with a reason) under ``<out>/table=quarantine``, the rest
+    written unchanged under ``<out>/table=plots``.
+
+    Both parts come from one de-duplicating pass and one write partitioned by
+    ``table``, so the corpus is scanned and shuffled once."""
     corpus = plots(spark, base_dir)
     path = out_dir or job_dir(spark, "load_plots")
     blank = is_blank(F.col("plot"))
-    (corpus.where(blank).withColumn("reason", F.lit("blank plot"))
-     .write.mode("errorifexists").parquet(f"{path}/quarantine"))
-    corpus.where(~blank).write.mode("errorifexists").parquet(f"{path}/plots")
-    return spark.read.schema(corpus.schema).parquet(f"{path}/plots")
+    tagged = corpus.select("*", F.when(blank, F.lit("blank plot")).alias("reason"),
+                           F.when(blank, F.lit("quarantine")).otherwise(F.lit("plots")).alias("table"))
+    tagged.write.mode("errorifexists").partitionBy("table").parquet(path)
+    return spark.read.schema(corpus.schema).parquet(f"{path}/table=plots")
 
 
 LOAD_PLOTS_SQL = r"""
