@@ -69,6 +69,17 @@ def test_tokens(spark, text, tokens):
     assert one_col(spark, [text]).select(X.tokens(F.col("s"))).first()[0] == tokens
 
 
+def test_tokens_equal_normalised_word_runs(spark):
+    # Letters that lower-case to ASCII (dotted capital I, Kelvin sign), a
+    # ligature, digits inside words and mixed breaks.
+    texts = ["\u0130stanbul KELVIN \u212a x", "A1b2C3 \ufb01ne", "Don\u2019t\u2014stop", "\x0bVT\x0cFF\x00nul", None]
+    df = one_col(spark, texts)
+    three_pass = F.regexp_extract_all(X.normalize(F.col("s")), F.lit(X.WORD), 0)
+    rows = df.select(X.tokens(F.col("s")).alias("a"), three_pass.alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
+    assert rows[0]["a"] == ["stanbul", "kelvin", "x"]
+
+
 def test_normalize_keeps_length_and_spaces(spark):
     row = one_col(spark, ["Hello, World!", "Café №5"]).select(X.normalize(F.col("s")).alias("n")).collect()
     assert [r["n"] for r in row] == ["hello  world ", "caf    "]

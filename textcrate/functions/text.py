@@ -15,6 +15,8 @@ NON_ASCII_RUN = r"[^\x00-\x7F]+"
 PUNCT_DIGIT_BREAK = r"[\p{Punct}0-9\r\t\n]"
 # Word tokens of normalised text.
 WORD = r"[a-z]+"
+# The same tokens found in raw text: maximal runs of ASCII letters.
+ASCII_WORD = r"[A-Za-z]+"
 # Separators inside one comma-separated cast piece, in priority order.
 NAME_SEPARATORS = (" and ", " & ", "\r\n")
 
@@ -56,8 +58,14 @@ def normalize(text: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """Word tokens (maximal a-z runs) of the normalised text, in order."""
-    return F.regexp_extract_all(normalize(text), F.lit(WORD), 0)
+    """Word tokens (maximal a-z runs) of the normalised text, in order.
+
+    Normalisation only turns characters outside a-z into separators and
+    lower-cases ASCII letters, so the tokens are exactly the maximal runs of
+    ASCII letters in the raw text, each lower-cased. One regular-expression
+    pass replaces three. Lower-casing comes after extraction: Java maps some
+    non-ASCII letters (such as a dotted capital I) to ASCII ones."""
+    return F.transform(F.regexp_extract_all(text, F.lit(ASCII_WORD), 0), F.lower)
 
 
 def chunk_starts(text: Column, size: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from textcrate.functions.keys import order_key
 from textcrate.operators.ranking import (BUCKET_BITS, assign_segments, byte_prefix_bucket, ceil_share,
                                          global_rank, hash_bucket)
+from textcrate.session import materialize
 
 # Origins kept for the genre task.
 GENRE_ORIGINS = ("American", "British")
@@ -42,9 +43,11 @@ def class_counts(df: DataFrame, col: str, share: bool = False) -> DataFrame:
     """Rows per non-null label, with the label's share of all counted rows.
 
     The total is a one-row aggregate joined to every label, so the label
-    table is never gathered into one partition."""
+    table is never gathered into one partition; the label-sized counts are
+    materialised first so the source is aggregated once, not per branch."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     if share:
+        counts = materialize(counts)
         total = counts.agg(F.sum("n").alias("_total"))
         counts = (counts.crossJoin(F.broadcast(total))
                   .withColumn("share", F.col("n") / F.col("_total")).drop("_total"))
@@ -125,7 +128,7 @@ def stratified_split(df: DataFrame, col: str, id_col: str, seed: int = 42,
                      test: float = 0.2, salt: str = "test") -> DataFrame:
     """Add ``split`` (train/test): ``ceil(test N)`` rows to test with each
     label's count the floor of its share or one more."""
-    quota = stratified_quota(class_counts(df, col), col, test)
+    quota = stratified_quota(materialize(class_counts(df, col)), col, test)
     keyed = df.withColumn("_key", order_key(salt, seed, id_col))
 
     def segment(rank: Column, total: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from textcrate.functions import text as X
 from textcrate.operators.ranking import global_rank
+from textcrate.session import materialize
 
 PAD, UNK = "", "UNK"
 RANK_BUCKETS = 1024
@@ -52,7 +53,7 @@ def build_vocabulary(counts: DataFrame, id_col: str, min_count: int = 3,
     are numbered from 2 in first-occurrence order, per group."""
     g = list(groups)
     first = f"first_{id_col}"
-    kept = quantile_bucket(counts.where(F.col("n") >= min_count), first)
+    kept = quantile_bucket(materialize(counts.where(F.col("n") >= min_count)), first)
     ranked = global_rank(kept, [first, "first_position"], F.col("_qb"), g, "_rank").drop("_qb")
     words = ranked.select(*g, "token", (F.col("_rank") + 1).cast("int").alias("token_id"), "n")
     reserved = words.sparkSession.createDataFrame(

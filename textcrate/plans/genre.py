@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from textcrate.functions.keys import order_key
 from textcrate.operators import labels as L
 from textcrate.operators.ranking import BUCKET_BITS, assign_segments, global_rank, hash_bucket, split_three_way
-from textcrate.session import job_dir
+from textcrate.session import job_dir, materialize
 from textcrate.sources.tables import distinct_plots, read_table, write_table
 
 # Unicode white space or byte-order marks only (or nothing at all).
@@ -82,7 +82,7 @@ SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM c GR
 
 
 def frequent_label_dictionary(cleaned: DataFrame, more_than: int) -> DataFrame:
-    counts = L.class_counts(cleaned, "label").where(F.col("n") > more_than)
+    counts = materialize(L.class_counts(cleaned, "label").where(F.col("n") > more_than))
     return L.label_dictionary(counts, "label")
 
 
@@ -100,33 +100,49 @@ SELECT label, CAST(row_number() OVER (ORDER BY CAST(label AS BLOB)) - 1 AS INTEG
 
 def cap_per_genre(spark: SparkSession, base_dir: str, cap: int = 100, seed: int = 42) -> DataFrame:
     """At most ``cap`` random plots per cleaned label; smaller labels whole."""
-    c = genre_rows(spark, base_dir).select("plot_id", "label")
+    c = materialize(genre_rows(spark, base_dir).select("plot_id", "label"))
     return L.cap_per_class(c, "label", cap, "plot_id", seed)
 
 
 def stratified_genre_split(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """80/20 train/test split of the cleaned plots keeping label shares."""
-    c = genre_rows(spark, base_dir).select("plot_id", "label")
+    c = materialize(genre_rows(spark, base_dir).select("plot_id", "label"))
     return L.stratified_split(c, "label", "plot_id", seed).select("plot_id", "label", "split")
 
 
 def balanced_genre_rows(cleaned: DataFrame, more_than: int = 200, cap: int = 100,
                         seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Frequent, capped and label-encoded rows of cleaned genre rows (with a
-    ``label`` column), plus the dictionary."""
+    """Frequent, capped and label-encoded ``(plot_id, label, label_id)`` rows
+    of cleaned genre rows, plus the dictionary.
+
+    Only ids and labels take part: the cleaned rows are materialised once
+    (the counts, the dictionary and the cap all read them), and the capped
+    rows are materialised for the split that follows. Text is attached
+    afterwards by ``with_plot_text``."""
+    cleaned = materialize(cleaned.select("plot_id", "label"))
     dictionary = frequent_label_dictionary(cleaned, more_than)
     frequent = L.encode_labels(cleaned, dictionary)
-    capped = L.cap_per_class(frequent, "label", cap, "plot_id", seed)
+    capped = materialize(L.cap_per_class(frequent, "label", cap, "plot_id", seed))
     return capped, dictionary
 
 
+def with_plot_text(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """Attach the plot text to chosen plots. The chosen ids meet the corpus
+    before its de-duplicating shuffle, so only their text ever moves; the
+    join strategy is left to adaptive execution (a broadcast of the ids when
+    they are few)."""
+    raw = read_table(spark, base_dir, "film_plots").select("plot_id", "plot")
+    return raw.join(rows, "plot_id").dropDuplicates(["plot_id"])
+
+
 def genre_dataset(spark: SparkSession, base_dir: str, more_than: int = 200, cap: int = 100,
                   seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Balanced, encoded genre dataset with a stratified 80/20 split, written
     as a Parquet table and read back (which also cuts the lineage)."""
-    rows, _ = balanced_genre_rows(genre_rows(spark, base_dir, ["plot"]), more_than, cap, seed)
+    rows, _ = balanced_genre_rows(genre_rows(spark, base_dir), more_than, cap, seed)
     split = L.stratified_split(rows, "label", "plot_id", seed)
-    out = split.select("plot_id", "plot", "label", F.col("label_id").cast("int"), "split")
+    out = with_plot_text(spark, base_dir, split).select(
+        "plot_id", "plot", "label", F.col("label_id").cast("int"), "split")
     path = out_dir or job_dir(spark, "genre_dataset")
     return write_table(out, path, ["split"])
 
@@ -153,7 +169,7 @@ def random_split(df: DataFrame, id_col: str, seed: int = 42, test: float = 0.2,
 
 def random_split_plots(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Each usable distinct plot in exactly one of train, valid and test."""
-    return random_split(usable_plot_ids(spark, base_dir), "plot_id", seed)
+    return random_split(materialize(usable_plot_ids(spark, base_dir)), "plot_id", seed)
 
 
 def shuffle_positions(df: DataFrame, id_col: str, seed: int, salt: str = "shuffle",
@@ -166,7 +182,7 @@ def shuffle_positions(df: DataFrame, id_col: str, seed: int, salt: str = "shuffl
 
 
 def shuffle_plots(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    return shuffle_positions(plots(spark, base_dir, []), "plot_id", seed)
+    return shuffle_positions(materialize(plots(spark, base_dir, [])), "plot_id", seed)
 
 
 def origin_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:

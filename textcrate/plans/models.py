@@ -29,7 +29,7 @@ from textcrate.plans import genre as G
 from textcrate.plans.logs import GRID_BATCH, GRID_EMBEDDING
 from textcrate.plans.splitfiles import parsed_lines
 from textcrate.plans.vectors import accepted_vectors, align_vectors, pool_documents
-from textcrate.session import job_dir, path_exists
+from textcrate.session import job_dir, materialize, path_exists
 from textcrate.sources.tables import write_table
 
 SEQUENCE_LENGTH = 200
@@ -54,8 +54,8 @@ def genre_sequence_rows(spark: SparkSession, base_dir: str, more_than: int = 200
                         seed: int = 42, n: int = SEQUENCE_LENGTH) -> tuple[DataFrame, DataFrame]:
     """Balanced genre rows encoded with a vocabulary over those rows, split
     64/16/20 at random. Returns (rows with plot text, vocabulary)."""
-    rows, _ = G.balanced_genre_rows(G.genre_rows(spark, base_dir, ["plot"]), more_than, cap, seed)
-    rows = rows.select("plot_id", "plot", F.col("label_id").cast("int"))
+    rows, _ = G.balanced_genre_rows(G.genre_rows(spark, base_dir), more_than, cap, seed)
+    rows = materialize(G.with_plot_text(spark, base_dir, rows).select("plot_id", "plot", F.col("label_id").cast("int")))
     vocab = V.build_vocabulary(V.token_counts(V.token_rows(rows, "plot", "plot_id"), "plot_id"), "plot_id")
     enc = V.encode_sequences(rows, "plot", "plot_id", vocab, n)
     split = G.random_split(rows.select("plot_id", "label_id"), "plot_id", seed)
@@ -314,19 +314,26 @@ def fit_genre_classifier(spark: SparkSession, base_dir: str, more_than: int = 20
 
 def fit_cast_classifier(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One model per study fitted on its masked train lines (saved under
-    ``model/study=<s>``), predicting its test lines."""
+    ``model/study=<s>``), predicting its test lines.
+
+    The validated lines are written once, partitioned by study, so each fit
+    reads only its own study's files. The studies' independent fits are
+    submitted together from a small thread pool and share the cluster."""
     path = out_dir or job_dir(spark, "fit_cast_classifier")
-    lines = masked_study_lines(spark, base_dir)
+    lines = write_table(masked_study_lines(spark, base_dir), f"{path}/lines", ["study"])
     studies = sorted(r[0] for r in lines.select("study").distinct().collect())
-    parts = []
-    for study in studies:
+
+    def fit(study: str) -> DataFrame | None:
         d = lines.where(F.col("study") == study)
         train, test = d.where(F.col("split") == "train"), d.where(F.col("split") == "test")
         if MD.is_empty(train):
-            continue
+            return None
         MD.text_classifier("text").fit(train).save(f"{path}/model/study={study}")
         model = PipelineModel.load(f"{path}/model/study={study}")
-        parts.append(MD.predict(model, test, ["study", "line_id", "label_id"]))
+        return MD.predict(model, test, ["study", "line_id", "label_id"])
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        parts = [p for p in pool.map(fit, studies) if p is not None]
     if not parts:
         return spark.createDataFrame([], "study string, line_id bigint, label_id int, prediction int, scores array<double>")
     out = parts[0]

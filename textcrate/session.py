@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -65,6 +65,20 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared folder.
+
+    Used for narrow or small intermediate tables that several branches of a
+    plan read (rank buckets, counts, the rows being split). Without it, each
+    branch prunes columns differently, the branches' exchanges cannot be
+    reused, and the source would be scanned and shuffled once per branch. A
+    lost executor costs a re-read of the checkpoint files, not a recompute.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/textcrate/{job}/{uuid.uuid4().hex}"

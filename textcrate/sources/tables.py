@@ -100,16 +100,17 @@ def distinct_plots(plots: DataFrame, cols=None) -> DataFrame:
     """Collapse verbatim repeats of plot records, keeping ``plot_id`` and
     ``cols`` (names or column expressions; all columns when omitted).
 
-    Records that share a ``plot_id`` are copies of one record, so distinct
-    ``(plot_id, cols...)`` rows are exactly the distinct records projected to
-    ``cols``. Projecting first means the de-duplicating shuffle only moves
-    what the job needs (a job that reads cast lists never moves plot text, a
-    length statistic moves a number), and it runs as a hash aggregate rather
-    than a sort. Row filters applied before this call reach the Parquet scan.
+    Records that share a ``plot_id`` are copies of one record, so one row per
+    ``plot_id`` is exactly the distinct records. De-duplicating on the key
+    alone, rather than on every column, lets Catalyst prune each consumer's
+    unused columns below the shuffle: a branch that needs only ids and labels
+    (class counts, rank buckets) reads and moves just those columns, and only
+    the branch that needs the plot text ever reads it. Row filters applied
+    before this call reach the Parquet scan.
     """
     if cols is not None:
         plots = plots.select("plot_id", *cols)
-    return plots.distinct()
+    return plots.dropDuplicates(["plot_id"])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
