@@ -42,15 +42,13 @@ def merge_labels(c: Column, mapping: Mapping[str, str]) -> Column:
 def class_counts(df: DataFrame, col: str, share: bool = False) -> DataFrame:
     """Rows per non-null label, with the label's share of all counted rows.
 
-    The total is a one-row aggregate joined to every label, so the label
+    The total is a scalar subquery over the label counts, so the label
     table is never gathered into one partition; the label-sized counts are
     materialised first so the source is aggregated once, not per branch."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     if share:
         counts = materialize(counts)
-        total = counts.agg(F.sum("n").alias("_total"))
-        counts = (counts.crossJoin(F.broadcast(total))
-                  .withColumn("share", F.col("n") / F.col("_total")).drop("_total"))
+        counts = counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())
     return counts
 
 
@@ -106,7 +104,7 @@ def stratified_quota(counts: DataFrame, col: str, test: float = 0.2) -> DataFram
     """Per-label test quota: floor of each share, leftovers of the
     ``ceil(test N)`` total to the largest remainders, ties by label bytes.
 
-    Totals come from a one-row aggregate, and the remainder order is an
+    Totals come from a scalar subquery, and the remainder order is an
     exact rank bucketed by (remainder, first label byte), so no step gathers
     the label table into one partition."""
     from fractions import Fraction
@@ -116,9 +114,9 @@ def stratified_quota(counts: DataFrame, col: str, test: float = 0.2) -> DataFram
     base = F.floor(scaled / F.lit(f.denominator)).cast("long")
     rem = (scaled - base * F.lit(f.denominator)).cast("long")
     q = counts.withColumn("_base", base).withColumn("_rem", rem)
-    totals = q.agg((ceil_share(F.sum("n"), test) - F.sum("_base")).alias("_extra"))
+    extra = q.agg(ceil_share(F.sum("n"), test) - F.sum("_base")).scalar()
     bucket = (F.lit(f.denominator - 1) - F.col("_rem")) * F.lit(256) + byte_prefix_bucket(col)
-    ranked = global_rank(q.crossJoin(F.broadcast(totals)), [F.desc("_rem"), F.col(col).cast("binary")],
+    ranked = global_rank(q.withColumn("_extra", extra), [F.desc("_rem"), F.col(col).cast("binary")],
                          bucket, rank_col="_pos")
     return ranked.select(col, (F.col("_base") + F.when(F.col("_pos") <= F.col("_extra"), 1).otherwise(0))
                          .cast("long").alias("quota"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textcrate.functions import scores as SC
+from textcrate.operators.scalars import with_scalars
 
 
 def with_prediction(df: DataFrame, scores_col: str = "scores") -> DataFrame:
@@ -36,7 +37,7 @@ def classification_report(preds: DataFrame, by: Sequence[str], label_col: str =
     tp = t.join(p, [*g, "_k"], "full").fillna(0, ["_t", "_p"]).groupBy(*g).agg(
         F.sum(F.col("_t") * F.col("_p")).alias("_tp"), F.sum(F.col("_p") * F.col("_p")).alias("_pp"),
         F.sum(F.col("_t") * F.col("_t")).alias("_tt"))
-    j = totals.join(tp, g) if g else totals.crossJoin(tp)
+    j = totals.join(tp, g) if g else with_scalars(totals, tp)
     s = F.col("rows").cast("double")
     c = F.col("_c").cast("double")
     den = (s * s - F.col("_pp").cast("double")) * (s * s - F.col("_tt").cast("double"))

@@ -19,6 +19,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textcrate.operators.scalars import with_scalars
+
 BUCKET_BITS = 12
 
 
@@ -44,7 +46,7 @@ def _bucket_table(df: DataFrame, groups: list[str], group_info: DataFrame | None
              .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
              .withColumn("_total", F.sum("_n").over(whole).cast("long")))
     if group_info is not None:
-        table = table.join(group_info, groups) if groups else table.crossJoin(F.broadcast(group_info))
+        table = table.join(group_info, groups) if groups else with_scalars(table, group_info)
     return table
 
 

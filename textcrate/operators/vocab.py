@@ -39,10 +39,10 @@ def token_counts(tokens: DataFrame, id_col: str, groups: Sequence[str] = ()) ->
 
 def quantile_bucket(df: DataFrame, col: str, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add ``_qb``, a bucket non-decreasing in ``col``, from approximate
-    quantiles (one small row of split points joined to every row)."""
+    quantiles (one array of split points, a scalar subquery)."""
     qs = [i / buckets for i in range(1, buckets)]
-    splits = df.agg(F.percentile_approx(col, qs, 10 * buckets).alias("_splits"))
-    return (df.crossJoin(F.broadcast(splits))
+    splits = df.agg(F.percentile_approx(col, qs, 10 * buckets)).scalar()
+    return (df.withColumn("_splits", splits)
             .withColumn("_qb", F.size(F.filter("_splits", lambda s: s < F.col(col))))
             .drop("_splits"))
 
@@ -59,7 +59,9 @@ def build_vocabulary(counts: DataFrame, id_col: str, min_count: int = 3,
     reserved = words.sparkSession.createDataFrame(
         [(PAD, 0), (UNK, 1)], "token string, token_id int").withColumn("n", F.lit(None).cast("long"))
     if g:
-        reserved = counts.select(*g).distinct().crossJoin(reserved)
+        reserved = counts.select(*g).distinct().select(*g, F.inline(F.array(
+            F.struct(F.lit(PAD).alias("token"), F.lit(0).alias("token_id"), F.lit(None).cast("long").alias("n")),
+            F.struct(F.lit(UNK).alias("token"), F.lit(1).alias("token_id"), F.lit(None).cast("long").alias("n")))))
     return words.unionByName(reserved)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from textcrate.functions import text as X
 from textcrate.operators import entities as E
+from textcrate.operators.scalars import with_scalars
 from textcrate.plans.genre import plots, random_split
 from textcrate.session import job_dir
 from textcrate.sources.split_files import write_label_text
@@ -117,7 +118,7 @@ def cast_filter_report(spark: SparkSession, base_dir: str, size: int = CHUNK_SIZ
         F.count_if(F.col("cast_list").isNotNull() & ~F.col("cast_list").isin(list(E.CAST_SENTINELS))
                    & (F.col("chars") > size)).alias("long_plots_with_cast"))
     read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-    out = read.crossJoin(plot_stats).crossJoin(name_stats)
+    out = with_scalars(with_scalars(read, plot_stats), name_stats)
     return out.select("rows_read", "plots", "plots_with_cast", "names_before", "names_after",
                       "mentions_after", "long_plots_with_cast")
 

@@ -18,6 +18,7 @@ from textcrate.operators import labels as L
 from textcrate.operators import sketches as S
 from textcrate.operators import vocab as V
 from textcrate.operators.ranking import BUCKET_BITS, global_rank, hash_bucket
+from textcrate.operators.scalars import with_scalars
 from textcrate.plans.genre import genre_rows, plots, usable_plot_ids
 
 SEQUENCE_LENGTH = 200
@@ -99,7 +100,7 @@ def vocabulary_report(spark: SparkSession, base_dir: str, min_count: int = MIN_C
         F.count(F.lit(1)).alias("distinct_before"),
         F.count_if(F.col("n") >= min_count).alias("distinct_after"),
         F.coalesce(F.sum(F.when(F.col("n") >= min_count, F.col("n"))), F.lit(0)).cast("long").alias("covered"))
-    return plot_stats.crossJoin(tok_stats).select(
+    return with_scalars(plot_stats, tok_stats).select(
         "plots", F.coalesce("tokens", F.lit(0)).alias("tokens"), "distinct_before", "distinct_after",
         "covered", "empty_plots")
 
@@ -142,7 +143,7 @@ def training_batches(spark: SparkSession, base_dir: str, size: int = 16, epochs:
     """Per epoch, an independent random order of the usable plots cut into
     batches of ``size``; exact ranks per epoch, bucket by bucket."""
     ids = usable_plot_ids(spark, base_dir)
-    per_epoch = ids.crossJoin(spark.range(epochs).select(F.col("id").cast("int").alias("epoch")))
+    per_epoch = ids.select("*", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
     keyed = per_epoch.withColumn("_key", order_key("batch", seed, "epoch", "plot_id"))
     ranked = global_rank(keyed, ["_key", "plot_id"], hash_bucket("_key", BUCKET_BITS), ["epoch"], "_rank")
     return ranked.select("plot_id", "epoch", F.floor((F.col("_rank") - 1) / size).cast("long").alias("batch_id"))
