@@ -15,6 +15,7 @@ from textcrate.operators import metrics as M
 from textcrate.operators import vocab as V
 from textcrate.plans.genre import random_split
 from textcrate.sources.split_files import read_label_text, write_label_text
+from textcrate.sources.tables import FILM_PLOTS, read_corpus_csv
 
 
 def one_col(spark, values, name="s", dtype="string"):
@@ -192,3 +193,26 @@ def test_label_text_round_trip(spark, tmp_path):
     write_label_text(df, str(tmp_path / "files"))
     back = read_label_text(spark, str(tmp_path / "files")).collect()
     assert sorted((r["label_id"], r["text"]) for r in back) == sorted((i % 3, t) for i, t in enumerate(texts))
+
+
+def test_corpus_csv_round_trip(spark, tmp_path):
+    # Made-up film records: a quoted comma, doubled quotes, CRLF and LF
+    # breaks inside the plot, an empty director and an exact repeat.
+    header = '"Release Year","Title","Origin/Ethnicity","Director","Cast","Genre","Wiki Page","Plot"\n'
+    rows = [
+        '1950,"A, B","American","Ann Lee","Bo Ray, Cy Day","drama","https://example.org/a","He said ""no"".\r\nThen left.\nEnd."\n',
+        '1951,"C","British",,"Unknown","unknown","https://example.org/c","Short."\n',
+        '1950,"A, B","American","Ann Lee","Bo Ray, Cy Day","drama","https://example.org/a","He said ""no"".\r\nThen left.\nEnd."\n',
+    ]
+    (tmp_path / "corpus.csv").write_bytes((header + "".join(rows)).encode("utf-8"))
+    df = read_corpus_csv(spark, str(tmp_path / "corpus.csv"))
+    assert df.columns == [f.name for f in FILM_PLOTS.fields]
+    got = df.orderBy("release_year", "plot_id").collect()
+    assert len(got) == 3
+    first = got[0]
+    assert (first["release_year"], first["title"], first["origin"], first["cast_list"]) == (
+        1950, "A, B", "American", "Bo Ray, Cy Day")
+    assert first["plot"] == 'He said "no".\r\nThen left.\nEnd.'
+    assert got[0]["plot_id"] == got[1]["plot_id"]
+    assert got[2]["director"] is None and got[2]["ingested_at"] is None
+    assert df.dropDuplicates(["plot_id"]).count() == 2

@@ -8,6 +8,7 @@ push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FILM_PLOTS = T.StructType([
@@ -87,6 +88,44 @@ SCHEMAS = {
 }
 
 
+# Header names of the public plot-corpus CSV file, in file order, and the
+# film_plots column each one fills.
+CORPUS_CSV_COLUMNS = {
+    "Release Year": "release_year",
+    "Title": "title",
+    "Origin/Ethnicity": "origin",
+    "Director": "director",
+    "Cast": "cast_list",
+    "Genre": "genre",
+    "Wiki Page": "page_url",
+    "Plot": "plot",
+}
+
+
+def read_corpus_csv(spark: SparkSession, path: str, columns: dict[str, str] | None = None) -> DataFrame:
+    """Read plot-corpus CSV files with a header into the ``film_plots`` layout.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, so files
+    are parsed in multi-line mode; such a file cannot be split, so a large
+    corpus should arrive as many files (one task each). Columns are matched
+    by header name (``columns`` maps header to table column) and read as
+    text; the release year becomes an int. ``plot_id`` is a 64-bit hash of
+    the whole record, so verbatim copies share an id. The files carry no
+    edit or arrival times, so ``edited_at`` and ``ingested_at`` are null.
+    """
+    mapping = columns or CORPUS_CSV_COLUMNS
+    raw = (spark.read.option("header", "true").option("multiLine", "true")
+           .option("quote", '"').option("escape", '"').option("inferSchema", "false")
+           .csv(path))
+    fields = {dst: F.col(f"`{src}`") for src, dst in mapping.items()}
+    typed = {name: (fields[name].try_cast("int") if name == "release_year" else fields[name])
+             if name in fields else F.lit(None)
+             for name in FILM_PLOTS.names if name != "plot_id"}
+    record = [fields[d] for d in mapping.values()]
+    return raw.select(F.xxhash64(*record).alias("plot_id"),
+                      *[c.cast(FILM_PLOTS[name].dataType).alias(name) for name, c in typed.items()])
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
