@@ -50,6 +50,7 @@ CASES = [
     (P.study_matthews, P.STUDY_MATTHEWS_SQL),
     (P.transformer_eval_report, P.TRANSFORMER_EVAL_REPORT_SQL),
     (P.run_accuracy_summary, P.RUN_ACCURACY_SUMMARY_SQL),
+    (P.class_precision_recall, P.CLASS_PRECISION_RECALL_SQL),
     (J.stream_plot_ingest, G.LOAD_PLOTS_SQL),
     (J.stream_genre_day_counts, J.STREAM_GENRE_DAY_COUNTS_SQL),
     (J.stream_early_stop, J.STREAM_EARLY_STOP_SQL),

@@ -63,3 +63,31 @@ def confusion_cells(preds: DataFrame, by: Sequence[str], classes: DataFrame, lab
     total = F.sum("n").over(Window.partitionBy(*g))
     return cells.select(*g, F.col("label_id").cast("int"), F.col("prediction").cast("int"),
                         F.col("n").cast("long"), (F.col("n") / total).alias("share"))
+
+
+def per_class_scores(preds: DataFrame, by: Sequence[str], classes: DataFrame, label_col: str = "label_id",
+                     pred_col: str = "prediction") -> DataFrame:
+    """Per group and class ``label_id`` (0 to ``k - 1``, ``k`` from
+    ``classes``, one row per group): ``support`` (true rows), ``predicted``,
+    true positives ``tp``, and ``precision``, ``recall`` and ``f1`` (null
+    where their denominator is 0).
+
+    Each row adds to two cells, its true class and its predicted class, in
+    one partial-plus-final aggregate."""
+    g = list(by)
+    hit = (F.col(label_col) == F.col(pred_col)).cast("long")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    parts = F.array(
+        F.struct(F.col(label_col).cast("int").alias("label_id"), one.alias("t"), zero.alias("p"), hit.alias("h")),
+        F.struct(F.col(pred_col).cast("int").alias("label_id"), zero.alias("t"), one.alias("p"), zero.alias("h")))
+    counts = preds.select(*g, F.inline(parts)).groupBy(*g, "label_id").agg(
+        F.sum("t").alias("support"), F.sum("p").alias("predicted"), F.sum("h").alias("tp"))
+    grid = classes.select(*g, F.explode(F.sequence(F.lit(0), (F.col("k") - 1).cast("int"))).alias("label_id"))
+    cells = grid.join(counts, [*g, "label_id"], "left").fillna(0, ["support", "predicted", "tp"])
+    tp, sup, pred = F.col("tp"), F.col("support"), F.col("predicted")
+    return cells.select(
+        *g, "label_id", sup.cast("long").alias("support"), pred.cast("long").alias("predicted"),
+        tp.cast("long").alias("tp"),
+        F.when(pred > 0, tp / pred).alias("precision"),
+        F.when(sup > 0, tp / sup).alias("recall"),
+        F.when(sup + pred > 0, 2.0 * tp / (sup + pred)).alias("f1"))

@@ -89,6 +89,38 @@ FROM cells LEFT JOIN c USING (study_id, label_id, prediction)
 """
 
 
+def class_precision_recall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per study and class, over the pooled test rows of all its final runs:
+    support, predicted count, true positives, precision, recall and F1. The
+    per-class view behind the pooled confusion matrix: which actors or
+    genres the models confuse, and in which direction."""
+    s = evaluable(spark, base_dir).join(run_studies(spark, base_dir), "run_id")
+    classes = s.groupBy("study_id").agg(F.max(F.size("scores")).alias("k"))
+    return M.per_class_scores(s, ["study_id"], classes)
+
+
+CLASS_PRECISION_RECALL_SQL = """
+WITH runs AS (SELECT run_id, min(study_id) AS study_id FROM epoch_log GROUP BY run_id),
+s AS (SELECT r.study_id, p.label_id, CAST(list_position(p.scores, list_max(p.scores)) - 1 AS INTEGER) AS prediction,
+             len(p.scores) AS k
+      FROM (SELECT DISTINCT * FROM prediction_scores) p JOIN runs r USING (run_id)
+      WHERE p.scores IS NOT NULL AND p.label_id >= 0 AND p.label_id < len(p.scores)),
+k AS (SELECT study_id, max(k) AS k FROM s GROUP BY study_id),
+grid AS (SELECT study_id, CAST(unnest(range(k)) AS INTEGER) AS label_id FROM k),
+t AS (SELECT study_id, label_id, count(*) AS support, count(*) FILTER (WHERE prediction = label_id) AS tp
+      FROM s GROUP BY ALL),
+p AS (SELECT study_id, prediction AS label_id, count(*) AS predicted FROM s GROUP BY ALL),
+c AS (SELECT study_id, label_id, coalesce(support, 0) AS support, coalesce(predicted, 0) AS predicted,
+             coalesce(tp, 0) AS tp
+      FROM grid LEFT JOIN t USING (study_id, label_id) LEFT JOIN p USING (study_id, label_id))
+SELECT study_id, label_id, support, predicted, tp,
+       CASE WHEN predicted > 0 THEN tp / predicted END AS precision,
+       CASE WHEN support > 0 THEN tp / support END AS recall,
+       CASE WHEN support + predicted > 0 THEN 2.0 * tp / (support + predicted) END AS f1
+FROM c
+"""
+
+
 def evaluable(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored rows whose label is a valid index into their scores."""
     return scored(spark, base_dir).where(SC.valid_label(F.col("scores"), F.col("label_id")))
