@@ -216,3 +216,20 @@ def test_corpus_csv_round_trip(spark, tmp_path):
     assert got[0]["plot_id"] == got[1]["plot_id"]
     assert got[2]["director"] is None and got[2]["ingested_at"] is None
     assert df.dropDuplicates(["plot_id"]).count() == 2
+
+
+def test_embed_sequences_match_lookup(spark):
+    from textcrate.plans.vectors import embed_sequences, pool_documents
+
+    # Made-up 2-d vectors for ids 0-3 and three encoded rows (one empty).
+    table = {0: [0.0, 0.0], 1: [1.0, -1.0], 2: [2.0, 0.5], 3: [-3.0, 4.0]}
+    aligned = spark.createDataFrame([(t, [float(x) for x in v], t == 1) for t, v in table.items()],
+                                    "token_id int, vector array<float>, is_oov boolean")
+    rows = [(1, [3, 2, 2, 1, 0, 0], 4), (2, [0, 0, 0, 0, 0, 0], 0), (3, [2, 3, 0, 0, 0, 0], 2)]
+    encoded = spark.createDataFrame(rows, "id long, token_ids array<int>, length int")
+    got = {r["id"]: r["vectors"] for r in embed_sequences(encoded, aligned, "id").collect()}
+    assert got == {i: [table[t] for t in ids[:n]] for i, ids, n in rows}
+    means = {r["id"]: r["vector"] for r in pool_documents(encoded, aligned, "id", 2).collect()}
+    for i, vecs in got.items():
+        want = [sum(v[d] for v in vecs) / len(vecs) for d in range(2)] if vecs else [0.0, 0.0]
+        assert means[i] == pytest.approx(want)
