@@ -146,6 +146,8 @@ def test_vectors_and_embeddings(spark, folder):
     emb = VE.document_embeddings(spark, base)
     assert emb.count() == G.plots(spark, base).count()
     assert emb.where((F.size("vector") != 50) | (F.col("known") > F.col("length"))).count() == 0
+    empty = emb.where(F.col("length") == 0)
+    assert empty.where((F.col("known") != 0) | ~F.forall("vector", lambda x: x == 0)).count() == 0
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

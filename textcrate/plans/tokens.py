@@ -20,6 +20,7 @@ from textcrate.operators import vocab as V
 from textcrate.operators.ranking import BUCKET_BITS, global_rank, hash_bucket
 from textcrate.operators.scalars import with_scalars
 from textcrate.plans.genre import genre_rows, plots, usable_plot_ids
+from textcrate.session import materialize
 
 SEQUENCE_LENGTH = 200
 MIN_COUNT = 3
@@ -152,12 +153,18 @@ def training_batches(spark: SparkSession, base_dir: str, size: int = 16, epochs:
 def pad_batches(spark: SparkSession, base_dir: str, size: int = 16, n: int = SEQUENCE_LENGTH,
                 min_count: int = MIN_COUNT) -> DataFrame:
     """Plots in ``plot_id`` order cut into batches of ``size``; each id list
-    (first ``n`` ids, unpadded) right-padded with 0 to its batch's longest."""
+    (first ``n`` ids, unpadded) right-padded with 0 to its batch's longest.
+
+    Batches are numbered on the narrow, materialised list of plot ids, and
+    the batch ids then meet the encoded sequences in one join, so the
+    encoding is computed once."""
     corpus = plots(spark, base_dir, ["plot"])
     vocab = corpus_vocabulary(corpus, min_count)
     ids = V.encode_sequences(corpus, "plot", "plot_id", vocab, n, pad=False)
-    ranked = global_rank(V.quantile_bucket(ids, "plot_id"), ["plot_id"], F.col("_qb"), rank_col="_rank")
-    batched = ranked.withColumn("batch_id", F.floor((F.col("_rank") - 1) / size).cast("long"))
+    order = materialize(plots(spark, base_dir, []))
+    ranked = global_rank(V.quantile_bucket(order, "plot_id"), ["plot_id"], F.col("_qb"), rank_col="_rank")
+    batches = ranked.select("plot_id", F.floor((F.col("_rank") - 1) / size).cast("long").alias("batch_id"))
+    batched = ids.join(batches, "plot_id")
     return V.pad_to_batch_max(batched, "batch_id").select("plot_id", "batch_id", "length", "token_ids")
 
 
