@@ -18,7 +18,7 @@ from textcrate.functions import text as X
 from textcrate.operators import entities as E
 from textcrate.operators.scalars import with_scalars
 from textcrate.plans.genre import plots, random_split
-from textcrate.session import job_dir
+from textcrate.session import job_dir, materialize
 from textcrate.sources.split_files import write_label_text
 from textcrate.sources.tables import read_table, write_table
 
@@ -46,8 +46,11 @@ def cast_mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_of(spark: SparkSession, base_dir: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Mentions and the ``k`` top names. The top names (``k`` rows) are
+    materialised, so the mentions they are joined back to are not counted a
+    second time."""
     m = mentions(spark, base_dir)
-    return m, E.top_entities(E.entity_counts(m), k)
+    return m, materialize(E.top_entities(E.entity_counts(m), k))
 
 
 def top_cast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -85,13 +88,34 @@ def plot_chunks(spark: SparkSession, base_dir: str, size: int = CHUNK_SIZE) -> D
         "plot_id", F.col("chunk_no").cast("int"), "text")
 
 
-def top_cast_chunks(spark: SparkSession, base_dir: str, k: int = 10, size: int = CHUNK_SIZE) -> DataFrame:
-    """One row per chunk of a plot for each mention of a top name. Only
-    plots longer than one chunk are read with their text."""
+def top_cast_chunk_keys(spark: SparkSession, base_dir: str, k: int = 10, size: int = CHUNK_SIZE) -> DataFrame:
+    """One narrow row per chunk of a plot for each mention of a top name:
+    ``plot_id, position, entity, label_id, chunk_no, example_id``.
+
+    Chunk numbers come from plot lengths alone, so no text is read here. The
+    keys are materialised because the splits that follow read them twice."""
     m, top = top_of(spark, base_dir, k)
-    rows = E.entity_documents(m, top, plots(spark, base_dir, ["plot"], where=F.length("plot") > size))
-    chunks = E.chunk_rows(rows, "plot", size, "text")
-    return chunks.withColumn("example_id", F.concat_ws(":", "plot_id", "position", "chunk_no"))
+    lengths = plots(spark, base_dir, [F.length("plot").alias("chars")], where=F.length("plot") > size)
+    rows = E.entity_documents(m, top, lengths)
+    last = (F.floor(F.col("chars") / F.lit(size)) - 1).cast("int")
+    keys = rows.select("plot_id", "position", "entity", "label_id",
+                       F.explode(F.sequence(F.lit(0), last)).alias("chunk_no"))
+    return materialize(keys.withColumn("example_id", F.concat_ws(":", "plot_id", "position", "chunk_no")))
+
+
+def with_chunk_text(spark: SparkSession, base_dir: str, keys: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
+    """Add ``text``, the chunk ``chunk_no`` of each key's plot. Only plots
+    longer than one chunk are read with their text; the de-duplicated plots
+    are already partitioned by ``plot_id``, so only the keys move for the
+    join."""
+    docs = plots(spark, base_dir, ["plot"], where=F.length("plot") > size)
+    joined = keys.join(docs, "plot_id")
+    return joined.withColumn("text", X.chunk(F.col("plot"), F.col("chunk_no"), size)).drop("plot")
+
+
+def top_cast_chunks(spark: SparkSession, base_dir: str, k: int = 10, size: int = CHUNK_SIZE) -> DataFrame:
+    """One row per chunk of a plot for each mention of a top name."""
+    return with_chunk_text(spark, base_dir, top_cast_chunk_keys(spark, base_dir, k, size), size)
 
 
 def mask_chunks_whole_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -134,8 +158,8 @@ def cast_dataset(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 42
                  out_dir: str | None = None) -> DataFrame:
     """Unmasked top-name chunks split 64/16/20; the table and the headerless
     ``label_id,text`` files per split are written under ``unmasked/``."""
-    chunks = top_cast_chunks(spark, base_dir, k)
-    ds = random_split(chunks, "example_id", seed).select(
+    split = random_split(top_cast_chunk_keys(spark, base_dir, k), "example_id", seed)
+    ds = with_chunk_text(spark, base_dir, split).select(
         "example_id", "plot_id", "entity", F.col("label_id").cast("int"), F.col("chunk_no").cast("int"),
         "text", "split")
     t = _write_dataset(spark, ds, "cast_dataset", "unmasked", out_dir)
@@ -146,9 +170,9 @@ def cast_dataset_masked(spark: SparkSession, base_dir: str, k: int = 10, seed: i
                         out_dir: str | None = None) -> DataFrame:
     """As :func:`cast_dataset`, with each chunk's own name masked by the
     original substring rule, written under ``masked/``."""
-    chunks = top_cast_chunks(spark, base_dir, k)
-    masked = E.mask_entity(chunks, "text", "entity", mode="substring")
-    ds = random_split(masked, "example_id", seed).select(
+    split = random_split(top_cast_chunk_keys(spark, base_dir, k), "example_id", seed)
+    masked = E.mask_entity(with_chunk_text(spark, base_dir, split), "text", "entity", mode="substring")
+    ds = masked.select(
         "example_id", "plot_id", "entity", F.col("label_id").cast("int"), "text", "split")
     t = _write_dataset(spark, ds, "cast_dataset", "masked", out_dir)
     return t.select("example_id", "plot_id", "entity", "label_id", "text", "split")
@@ -156,9 +180,10 @@ def cast_dataset_masked(spark: SparkSession, base_dir: str, k: int = 10, seed: i
 
 def cast_dataset_by_plot(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """Top-name chunks split by whole plots, so no plot spans two splits."""
-    chunks = top_cast_chunks(spark, base_dir, k)
-    plot_split = random_split(chunks.select("plot_id").distinct(), "plot_id", seed)
-    return chunks.join(plot_split, "plot_id").select(
+    keys = top_cast_chunk_keys(spark, base_dir, k)
+    plot_split = random_split(materialize(keys.select("plot_id").distinct()), "plot_id", seed)
+    chunks = with_chunk_text(spark, base_dir, keys.join(plot_split, "plot_id"))
+    return chunks.select(
         "example_id", "plot_id", F.col("label_id").cast("int"), "text", "split")
 
 
