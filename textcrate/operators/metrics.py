@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textcrate.functions import scores as SC
-from textcrate.operators.scalars import with_scalars
 
 
 def with_prediction(df: DataFrame, scores_col: str = "scores") -> DataFrame:
@@ -25,26 +24,34 @@ def classification_report(preds: DataFrame, by: Sequence[str], label_col: str =
                           pred_col: str = "prediction", scores_col: str | None = "scores") -> DataFrame:
     """Per group: ``rows``, ``accuracy``, mean cross-entropy ``loss`` (when a
     scores column is given) and multiclass Matthews correlation ``mcc``
-    (0 when its denominator is 0)."""
+    (0 when its denominator is 0).
+
+    One pass over the predictions: each row adds to two (group, class)
+    cells, its true class (support, correct count, cross-entropy) and its
+    predicted class, and every figure follows from that small table."""
     g = list(by)
-    correct = (F.col(label_col) == F.col(pred_col)).cast("long")
-    aggs = [F.count(F.lit(1)).alias("rows"), F.sum(correct).alias("_c")]
-    if scores_col:
-        aggs.append(F.avg(SC.cross_entropy(F.col(scores_col), F.col(label_col))).alias("loss"))
-    totals = preds.groupBy(*g).agg(*aggs)
-    t = preds.groupBy(*g, F.col(label_col).alias("_k")).agg(F.count(F.lit(1)).alias("_t"))
-    p = preds.groupBy(*g, F.col(pred_col).alias("_k")).agg(F.count(F.lit(1)).alias("_p"))
-    tp = t.join(p, [*g, "_k"], "full").fillna(0, ["_t", "_p"]).groupBy(*g).agg(
+    hit = (F.col(label_col) == F.col(pred_col)).cast("long")
+    one, zero, none = F.lit(1).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("double")
+    ce = SC.cross_entropy(F.col(scores_col), F.col(label_col)).cast("double") if scores_col else none
+    parts = F.array(
+        F.struct(F.col(label_col).cast("int").alias("k"), one.alias("t"), zero.alias("p"), hit.alias("c"),
+                 ce.alias("ce"), ce.isNotNull().cast("long").alias("nce")),
+        F.struct(F.col(pred_col).cast("int").alias("k"), zero.alias("t"), one.alias("p"), zero.alias("c"),
+                 none.alias("ce"), zero.alias("nce")))
+    cells = preds.select(*g, F.inline(parts)).groupBy(*g, "k").agg(
+        F.sum("t").alias("_t"), F.sum("p").alias("_p"), F.sum("c").alias("_c"),
+        F.sum("ce").alias("_ce"), F.sum("nce").alias("_nce"))
+    j = cells.groupBy(*g).agg(
+        F.sum("_t").alias("rows"), F.sum("_c").alias("_c"), F.sum("_ce").alias("_ce"), F.sum("_nce").alias("_nce"),
         F.sum(F.col("_t") * F.col("_p")).alias("_tp"), F.sum(F.col("_p") * F.col("_p")).alias("_pp"),
         F.sum(F.col("_t") * F.col("_t")).alias("_tt"))
-    j = totals.join(tp, g) if g else with_scalars(totals, tp)
     s = F.col("rows").cast("double")
     c = F.col("_c").cast("double")
     den = (s * s - F.col("_pp").cast("double")) * (s * s - F.col("_tt").cast("double"))
     mcc = F.when(den == 0, F.lit(0.0)).otherwise((c * s - F.col("_tp").cast("double")) / F.sqrt(den))
     cols = [*g, "rows", (c / s).alias("accuracy")]
     if scores_col:
-        cols.append("loss")
+        cols.append((F.col("_ce") / F.col("_nce")).alias("loss"))
     return j.select(*cols, mcc.alias("mcc"))
 
 

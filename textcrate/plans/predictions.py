@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from textcrate.functions import scores as SC
 from textcrate.functions.keys import order_key
 from textcrate.operators import metrics as M
+from textcrate.session import materialize
 from textcrate.sources.tables import read_table
 
 
@@ -32,6 +33,14 @@ def run_studies(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "epoch_log").groupBy("run_id").agg(F.min("study_id").alias("study_id"))
 
 
+def study_predictions(rows: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
+    """Narrow ``(study_id, label_id, prediction, k)`` rows (``k`` the row's
+    class count), materialised: the class grid and the cell counts both read
+    them, and the score arrays are decoded once."""
+    s = rows.join(run_studies(spark, base_dir), "run_id")
+    return materialize(s.select("study_id", "label_id", "prediction", F.size("scores").alias("k")))
+
+
 def argmax_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted id and class count of every distinct score row."""
     rows = score_rows(spark, base_dir)
@@ -68,8 +77,8 @@ FROM s WHERE prediction <> label_id
 def pooled_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per study, every (true, predicted) cell over its K classes with the
     count of pooled test rows and its share of the study's rows."""
-    s = scored(spark, base_dir).join(run_studies(spark, base_dir), "run_id")
-    classes = s.groupBy("study_id").agg(F.max(F.size("scores")).alias("k"))
+    s = study_predictions(scored(spark, base_dir), spark, base_dir)
+    classes = s.groupBy("study_id").agg(F.max("k").alias("k"))
     return M.confusion_cells(s, ["study_id"], classes)
 
 
@@ -94,8 +103,8 @@ def class_precision_recall(spark: SparkSession, base_dir: str) -> DataFrame:
     support, predicted count, true positives, precision, recall and F1. The
     per-class view behind the pooled confusion matrix: which actors or
     genres the models confuse, and in which direction."""
-    s = evaluable(spark, base_dir).join(run_studies(spark, base_dir), "run_id")
-    classes = s.groupBy("study_id").agg(F.max(F.size("scores")).alias("k"))
+    s = study_predictions(evaluable(spark, base_dir), spark, base_dir)
+    classes = s.groupBy("study_id").agg(F.max("k").alias("k"))
     return M.per_class_scores(s, ["study_id"], classes)
 
 
