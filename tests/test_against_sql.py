@@ -12,6 +12,7 @@ from textcrate.plans import logs as LG
 from textcrate.plans import predictions as P
 from textcrate.plans import splitfiles as SF
 from textcrate.plans import tokens as K
+from textcrate.plans import vectors as VE
 from textcrate.streaming import jobs as J
 
 CASES = [
@@ -51,6 +52,7 @@ CASES = [
     (P.transformer_eval_report, P.TRANSFORMER_EVAL_REPORT_SQL),
     (P.run_accuracy_summary, P.RUN_ACCURACY_SUMMARY_SQL),
     (P.class_precision_recall, P.CLASS_PRECISION_RECALL_SQL),
+    (VE.vector_coverage, VE.VECTOR_COVERAGE_SQL),
     (J.stream_plot_ingest, G.LOAD_PLOTS_SQL),
     (J.stream_genre_day_counts, J.STREAM_GENRE_DAY_COUNTS_SQL),
     (J.stream_early_stop, J.STREAM_EARLY_STOP_SQL),

@@ -51,7 +51,7 @@ def classification_report(preds: DataFrame, by: Sequence[str], label_col: str =
     mcc = F.when(den == 0, F.lit(0.0)).otherwise((c * s - F.col("_tp").cast("double")) / F.sqrt(den))
     cols = [*g, "rows", (c / s).alias("accuracy")]
     if scores_col:
-        cols.append((F.col("_ce") / F.col("_nce")).alias("loss"))
+        cols.append(F.try_divide(F.col("_ce"), F.col("_nce")).alias("loss"))
     return j.select(*cols, mcc.alias("mcc"))
 
 
@@ -69,7 +69,7 @@ def confusion_cells(preds: DataFrame, by: Sequence[str], classes: DataFrame, lab
     cells = grid.join(counts, [*g, "label_id", "prediction"], "left").fillna(0, ["n"])
     total = F.sum("n").over(Window.partitionBy(*g))
     return cells.select(*g, F.col("label_id").cast("int"), F.col("prediction").cast("int"),
-                        F.col("n").cast("long"), (F.col("n") / total).alias("share"))
+                        F.col("n").cast("long"), F.try_divide(F.col("n"), total).alias("share"))
 
 
 def per_class_scores(preds: DataFrame, by: Sequence[str], classes: DataFrame, label_col: str = "label_id",

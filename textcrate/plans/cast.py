@@ -129,7 +129,7 @@ def mask_chunks_whole_words(spark: SparkSession, base_dir: str, k: int = 10) ->
 def cast_filter_report(spark: SparkSession, base_dir: str, size: int = CHUNK_SIZE) -> DataFrame:
     """Corpus and name counts before and after each cleaning step, one row."""
     raw = read_table(spark, base_dir, "film_plots").select("plot_id")
-    corpus = plots(spark, base_dir, ["cast_list", F.length("plot").alias("chars")])
+    corpus = materialize(plots(spark, base_dir, ["cast_list", F.length("plot").alias("chars")]))
     with_cast = E.with_cast(corpus)
     pieces = with_cast.select(F.explode(X.all_name_pieces(F.col("cast_list"))).alias("name"))
     names = pieces.groupBy("name").agg(F.count(F.lit(1)).alias("n"))

@@ -91,19 +91,25 @@ UNION ALL SELECT '', 0, NULL UNION ALL SELECT 'UNK', 1, NULL
 
 
 def vocabulary_report(spark: SparkSession, base_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
-    """Token totals and what the minimum-count pruning removes, one row."""
+    """Token totals and what the minimum-count pruning removes, one row.
+
+    The text is read once: an outer explode gives each empty plot one row
+    with no token, so one count per token (the null token counting empty
+    plots) yields every figure; the number of plots comes from the ids
+    alone."""
     corpus = plots(spark, base_dir, ["plot"])
-    per_plot = corpus.select(F.size(X.tokens(F.col("plot"))).alias("k"))
-    plot_stats = per_plot.agg(F.count(F.lit(1)).alias("plots"), F.sum("k").cast("long").alias("tokens"),
-                              F.count_if(F.col("k") == 0).alias("empty_plots"))
-    counts = corpus_token_counts(corpus)
-    tok_stats = counts.agg(
-        F.count(F.lit(1)).alias("distinct_before"),
-        F.count_if(F.col("n") >= min_count).alias("distinct_after"),
-        F.coalesce(F.sum(F.when(F.col("n") >= min_count, F.col("n"))), F.lit(0)).cast("long").alias("covered"))
-    return with_scalars(plot_stats, tok_stats).select(
-        "plots", F.coalesce("tokens", F.lit(0)).alias("tokens"), "distinct_before", "distinct_after",
-        "covered", "empty_plots")
+    per_token = corpus.select(F.explode_outer(X.tokens(F.col("plot"))).alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"))
+    word, kept = F.col("token").isNotNull(), F.col("token").isNotNull() & (F.col("n") >= min_count)
+    stats = per_token.agg(
+        F.coalesce(F.sum(F.when(word, F.col("n"))), F.lit(0)).cast("long").alias("tokens"),
+        F.count_if(word).alias("distinct_before"),
+        F.count_if(kept).alias("distinct_after"),
+        F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).cast("long").alias("covered"),
+        F.coalesce(F.sum(F.when(~word, F.col("n"))), F.lit(0)).cast("long").alias("empty_plots"))
+    plot_count = plots(spark, base_dir, []).agg(F.count(F.lit(1)).alias("plots"))
+    return with_scalars(stats, plot_count).select(
+        "plots", "tokens", "distinct_before", "distinct_after", "covered", "empty_plots")
 
 
 VOCABULARY_REPORT_SQL = TOKENS_SQL + """,
