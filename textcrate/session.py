@@ -66,17 +66,21 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared folder.
+    """Compute ``df`` once, write it as a Parquet table below the shared
+    folder and return the table read back, which cuts the lineage.
 
     Used for narrow or small intermediate tables that several branches of a
     plan read (rank buckets, counts, the rows being split). Without it, each
     branch prunes columns differently, the branches' exchanges cannot be
-    reused, and the source would be scanned and shuffled once per branch. A
-    lost executor costs a re-read of the checkpoint files, not a recompute.
+    reused, and the source would be scanned and shuffled once per branch.
+    A written table is computed exactly once (a reliable RDD checkpoint of an
+    unpersisted plan computes it twice), and a lost executor costs a re-read
+    of durable files, not a recompute.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_dir(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
