@@ -18,7 +18,7 @@ from textcrate.functions import text as X
 from textcrate.operators import entities as E
 from textcrate.operators.scalars import with_scalars
 from textcrate.plans.genre import plots, random_split
-from textcrate.session import job_dir, materialize
+from textcrate.session import bounded_local, job_dir, materialize
 from textcrate.sources.split_files import write_label_text
 from textcrate.sources.tables import read_table, write_table
 
@@ -47,10 +47,10 @@ def cast_mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_of(spark: SparkSession, base_dir: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
     """Mentions and the ``k`` top names. The top names (``k`` rows) are
-    materialised, so the mentions they are joined back to are not counted a
-    second time."""
+    computed once and held locally, so the mentions they are joined back to
+    are not counted a second time."""
     m = mentions(spark, base_dir)
-    return m, materialize(E.top_entities(E.entity_counts(m), k))
+    return m, bounded_local(E.top_entities(E.entity_counts(m), k), k)
 
 
 def top_cast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

@@ -83,6 +83,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bounded_local(df: DataFrame, max_rows: int) -> DataFrame:
+    """A table known to hold at most ``max_rows`` rows (such as a top-k),
+    computed once and held as a local relation, so the branches that read
+    it and any broadcast of it cost nothing further. The bound is checked:
+    a larger table is written with :func:`materialize` instead."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return materialize(df)
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/textcrate/{job}/{uuid.uuid4().hex}"
