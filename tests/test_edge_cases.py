@@ -233,3 +233,14 @@ def test_embed_sequences_match_lookup(spark):
     for i, vecs in got.items():
         want = [sum(v[d] for v in vecs) / len(vecs) for d in range(2)] if vecs else [0.0, 0.0]
         assert means[i] == pytest.approx(want)
+
+
+def test_bounded_local_keeps_every_row(spark):
+    from textcrate.session import bounded_local, materialize
+
+    df = spark.range(25).withColumnRenamed("id", "x")
+    small = bounded_local(df.where("x < 5"), 5)
+    assert sorted(r["x"] for r in small.collect()) == list(range(5))
+    over = bounded_local(df, 5)
+    assert over.count() == 25
+    assert sorted(r["x"] for r in materialize(df).collect()) == list(range(25))
