@@ -180,3 +180,40 @@ def test_classifier_beats_majority(spark, tmp_path):
 def test_default_thresholds_leave_small_tables_empty(spark):
     assert G.genre_label_dictionary(spark, table_dir("sf0.01")).count() == 0
     assert MO.fit_genre_classifier(spark, table_dir("sf0.01")).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cast_sequences_match_brute_force(spark, folder, tmp_path):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from textcrate.plans import splitfiles as SF
+
+    lines = pq.read_table(f"{table_dir(folder)}/labelled_lines.parquet").to_pylist()
+    name = re.compile(r"^cast([^_]*)_([0-9]+)_(masked_)?(train|valid|test)\.csv$")
+    valid = []
+    for r in lines:
+        m = name.match(r["file_name"])
+        if not m or not m.group(3) or r["text"] is None or r["label_raw"].strip() not in set("0123456789"):
+            continue
+        valid.append((r["line_id"], m.group(1), m.group(4), int(r["label_raw"].strip()), r["text"]))
+    toks = {lid: [t.lower() for t in re.findall(r"[A-Za-z]+", text)] for lid, _, _, _, text in valid}
+    vocab = {}
+    for study in {v[1] for v in valid}:
+        counts, first = {}, {}
+        for lid, s, split, _, _ in sorted(valid):
+            if s != study or split != "train":
+                continue
+            for pos, t in enumerate(toks[lid]):
+                counts[t] = counts.get(t, 0) + 1
+                first.setdefault(t, (lid, pos))
+        kept = sorted((first[t], t) for t, n in counts.items() if n >= 3)
+        vocab[study] = {t: i + 2 for i, (_, t) in enumerate(kept)}
+    want = {}
+    for lid, s, split, label, _ in valid:
+        ids = [vocab[s].get(t, 1) for t in toks[lid][:200]]
+        want[lid] = (s, split, label, ids + [0] * (200 - len(ids)), min(200, len(toks[lid])))
+    got = {r["line_id"]: (r["study"], r["split"], r["label_id"], list(r["token_ids"]), r["length"])
+           for r in SF.cast_sequence_dataset(spark, table_dir(folder), out_dir=str(tmp_path / "out")).collect()}
+    assert got == want

@@ -94,13 +94,18 @@ FROM p WHERE f.split <> '' GROUP BY ALL HAVING count(DISTINCT f.split) >= 2
 def cast_sequence_dataset(spark: SparkSession, base_dir: str, n: int = 200, min_count: int = 3,
                           expected: int = 10, out_dir: str | None = None) -> DataFrame:
     """Valid masked lines encoded as ``n`` ids with a per-study vocabulary
-    built on train lines only. Writes ``quarantine``, ``coverage`` (all
-    classes present per split?) and ``vocabulary`` (per study)."""
+    built on train lines only. Writes the parsed lines once, partitioned into
+    ``lines/table=quarantine`` (with a reason) and ``lines/table=valid``;
+    every later step reads the valid part, so the raw lines are parsed once.
+    Also writes ``coverage`` (all classes present per split?) and
+    ``vocabulary`` (per study)."""
     lines = parsed_lines(spark, base_dir).where(F.col("masked"))
     path = out_dir or job_dir(spark, "cast_sequence_dataset")
-    (lines.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "label_raw", "text", "reason")
-     .write.mode("errorifexists").parquet(f"{path}/quarantine"))
-    valid = lines.where(F.col("reason").isNull()).select("line_id", "study", "split", "label_id", "text")
+    kept = ["line_id", "file_name", "line_no", "label_raw", "text", "reason", "study", "split", "label_id"]
+    table = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("table")
+    lines.select(*kept, table).write.mode("errorifexists").partitionBy("table").parquet(f"{path}/lines")
+    written = spark.read.schema(lines.select(*kept).schema).parquet(f"{path}/lines/table=valid")
+    valid = written.select("line_id", "study", "split", "label_id", "text")
     coverage = valid.groupBy("study", "split").agg(F.count_distinct("label_id").alias("labels")).withColumn(
         "complete", F.col("labels") == expected)
     coverage.write.mode("errorifexists").parquet(f"{path}/coverage")
