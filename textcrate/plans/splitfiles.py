@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textcrate.operators import vocab as V
 from textcrate.session import job_dir
 from textcrate.sources.split_files import parse_lines
-from textcrate.sources.tables import read_table, write_table
+from textcrate.sources.tables import read_table
 
 COLUMNS = ["line_id", "study", "chunk_size", "masked", "split", "line_no", "label_id", "text"]
 
@@ -28,13 +28,17 @@ def valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_split_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed table of every valid line, written partitioned by split; invalid
-    lines go to ``<out>/quarantine`` with their reason."""
+    """Typed table of every valid line, partitioned by split, under
+    ``<out>/lines/table=valid``; invalid lines go to
+    ``<out>/lines/table=quarantine`` with their reason. One parse and one
+    write produce both."""
     lines = parsed_lines(spark, base_dir)
     path = out_dir or job_dir(spark, "load_split_files")
-    (lines.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "label_raw", "text", "reason")
-     .write.mode("errorifexists").parquet(f"{path}/quarantine"))
-    return write_table(lines.where(F.col("reason").isNull()).select(*COLUMNS), f"{path}/lines", ["split"])
+    extra = [c for c in ("file_name", "label_raw", "reason") if c not in COLUMNS]
+    table = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("table")
+    lines.select(*COLUMNS, *extra, table).write.mode("errorifexists").partitionBy("table", "split").parquet(
+        f"{path}/lines")
+    return spark.read.schema(lines.select(*COLUMNS).schema).parquet(f"{path}/lines/table=valid").select(*COLUMNS)
 
 
 LINES_SQL = r"""
