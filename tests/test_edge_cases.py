@@ -244,3 +244,23 @@ def test_bounded_local_keeps_every_row(spark):
     over = bounded_local(df, 5)
     assert over.count() == 25
     assert sorted(r["x"] for r in materialize(df).collect()) == list(range(25))
+
+
+def test_byte_prefix_bucket_follows_byte_order(spark):
+    from textcrate.operators.ranking import byte_prefix_bucket
+
+    words = ["", "A", "Zed", "a", "ab", "b", "été", "日本", "~", "\x00x"]
+    df = one_col(spark, words)
+    rows = df.select("s", byte_prefix_bucket("s").alias("b")).collect()
+    ordered = sorted(rows, key=lambda r: r["s"].encode("utf-8"))
+    buckets = [r["b"] for r in ordered]
+    assert buckets == sorted(buckets)
+    assert {r["s"]: r["b"] for r in rows}[""] == 0
+
+
+def test_with_scalars_attaches_one_row(spark):
+    from textcrate.operators.scalars import with_scalars
+
+    df = spark.createDataFrame([(1, 2), (2, 3)], "k int, v int")
+    out = with_scalars(df, df.agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("rows")))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 2, 5, 2), (2, 3, 5, 2)]
