@@ -143,7 +143,8 @@ def link_documents(docs: DataFrame, gram: int = GRAM, similarity: float = SIMILA
             return texts.map(lambda text: shingler.grams(text).tobytes())
 
         texts = docs.select("text", F.xxhash64("doc_id", text_hash("text")).alias("member"))
-        return texts.join(classes, "member").select("key", grams(F.coalesce("text", F.lit(""))).alias("payload"))
+        # One plan at every size: a broadcast here would hold only while few documents have copies.
+        return texts.join(classes.hint("shuffle_merge"), "member").select("key", grams(F.coalesce("text", F.lit(""))).alias("payload"))
 
     found = link_classes(items.where("key IS NOT NULL"), payload, near)
     return with_links(items.select("doc_id", "text_key", "row_key", "key"), found, "doc_id").drop("row_key", "key")
