@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcrate.llm.common import load
+from textcrate.operators.scalars import with_scalars
 from textcrate.session import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -34,7 +35,7 @@ def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     a power: 1 keeps the shares, 0 makes them equal."""
     totals = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("aim"))
     everything = totals.agg(F.sum("aim").alias("all"))
-    return totals.join(F.broadcast(everything)).select("value", (F.col("aim") / F.col("all")).alias("share"))
+    return with_scalars(totals, everything).select("value", (F.col("aim") / F.col("all")).alias("share"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, max_rounds: int = 25) -> DataFrame:

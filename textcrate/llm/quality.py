@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcrate.llm.common import bounded_sample, crc_fold, load
@@ -54,9 +54,13 @@ def features(text: str | None) -> list[float]:
             max(counts.values(), default=0) / n, same / n, 1 - len(set(lines)) / max(1, len(lines))]
 
 
-@F.pandas_udf("array<double>")
-def text_features(texts: pd.Series) -> pd.Series:
-    return texts.map(features)
+def text_features(text: str) -> Column:
+    """Array of FEATURES of a text column."""
+    @F.pandas_udf("array<double>")
+    def measured(texts: pd.Series) -> pd.Series:
+        return texts.map(features)
+
+    return measured(text)
 
 
 @dataclass
