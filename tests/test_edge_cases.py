@@ -235,15 +235,59 @@ def test_embed_sequences_match_lookup(spark):
         assert means[i] == pytest.approx(want)
 
 
-def test_bounded_local_keeps_every_row(spark):
-    from textcrate.session import bounded_local, materialize
-
-    df = spark.range(25).withColumnRenamed("id", "x")
-    small = bounded_local(df.where("x < 5"), 5)
-    assert sorted(r["x"] for r in small.collect()) == list(range(5))
-    over = bounded_local(df, 5)
-    assert over.count() == 25
-    assert sorted(r["x"] for r in materialize(df).collect()) == list(range(25))
+def test_saved_table_is_written_once_and_skips_unfinished_folders(spark, tmp_path):
+    from textcrate.session import finished_folders, saved_table
+
+    path = str(tmp_path / "t")
+    assert saved_table(spark.range(5).toDF("x"), path).count() == 5
+    assert saved_table(spark.range(9).toDF("x"), path).count() == 5
+    (tmp_path / "u" / "_temporary").mkdir(parents=True)  # as a run stopped while writing leaves it
+    assert saved_table(spark.range(3).toDF("x"), str(tmp_path / "u")).count() == 3
+    assert [f.rsplit("/", 1)[1] for f in finished_folders(spark, str(tmp_path / "*"))] == ["t", "u_2"]
+
+
+def test_labels_may_have_leading_zeros_unless_one_digit_is_asked_for(spark):
+    from textcrate.sources.split_files import parse_lines
+
+    labels = ["5", " 05 ", "0000000005", "10", "99999999999999", "3.0", "", None]
+    lines = spark.createDataFrame([(i, "cast0_500_masked_train.csv", i, x, "t") for i, x in enumerate(labels)],
+                                  "line_id long, file_name string, line_no int, label_raw string, text string")
+    valid = lambda d: [r["line_id"] for r in d.where("reason IS NULL AND label_id = 5").orderBy("line_id").collect()]
+    assert valid(parse_lines(lines)) == [0, 1, 2] and parse_lines(lines).where("reason IS NULL").count() == 3
+    assert valid(parse_lines(lines, single_digit=True)) == [0]
+
+
+def test_vector_values_end_where_the_line_ends(spark):
+    from textcrate.plans.vectors import parse_vector_lines
+
+    ends = ["", "\n", "\r\n", "\n\n", "\r\r\n"]
+    lines = spark.createDataFrame([(i, "vectors_2d", i, f"w{i} 1.5 2{end}") for i, end in enumerate(ends)],
+                                  "line_id long, vector_file string, line_no int, line string")
+    assert sorted(r["line_id"] for r in parse_vector_lines(lines).where("reason IS NULL").collect()) == [0, 1, 2]
+
+
+def test_dot_in_a_masked_name_matches_line_breaks(spark):
+    from pyspark.sql import functions as F
+
+    from textcrate.functions.text import mask
+
+    row = spark.createDataFrame([("met K\n", "Max K.")], "t string, n string")
+    assert row.select(mask(F.col("t"), F.col("n"), "substring")).first()[0] == "met UNK"
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    from textcrate.sources.tables import SCHEMAS
+    from textcrate.streaming.common import read_batches, read_stream, run_to_end, write_batch_once
+
+    rows = [tuple([i] + [None] * (len(SCHEMAS["film_plots"]) - 1)) for i in range(40)]
+    spark.createDataFrame(rows, SCHEMAS["film_plots"]).repartition(4).write.parquet(str(tmp_path / "film_plots.parquet"))
+    out = str(tmp_path / "out")
+    (tmp_path / "out" / "batch=0" / "attempt=0" / "_temporary").mkdir(parents=True)  # a stopped attempt
+    for _ in range(2):
+        run_to_end(read_stream(spark, str(tmp_path), "film_plots").select("plot_id").writeStream
+                   .foreachBatch(lambda df, k: write_batch_once(df, out, k)).trigger(availableNow=True)
+                   .option("checkpointLocation", str(tmp_path / "progress")).start())
+    assert sorted(r["plot_id"] for r in read_batches(spark, out, "plot_id long").collect()) == list(range(40))
 
 
 def test_byte_prefix_bucket_follows_byte_order(spark):

@@ -217,3 +217,14 @@ def test_cast_sequences_match_brute_force(spark, folder, tmp_path):
     got = {r["line_id"]: (r["study"], r["split"], r["label_id"], list(r["token_ids"]), r["length"])
            for r in SF.cast_sequence_dataset(spark, table_dir(folder), out_dir=str(tmp_path / "out")).collect()}
     assert got == want
+
+
+def test_transformer_genre_dataset_covers_both_corpora():
+    from conftest_shared import table_dir as folder_of
+    from pyspark.sql import SparkSession
+
+    ds = G.transformer_genre_dataset(SparkSession.getActiveSession(), folder_of("sf0.001")).toPandas()
+    sizes = ds.groupby("label").size()
+    assert ds["plot_id"].is_unique and len(sizes) >= 4 and sizes.between(201, 400).all()
+    assert (ds["split"] == "test").sum() == -(-len(ds) // 5)
+    assert ds.groupby("label")["label_id"].first().tolist() == list(range(len(sizes)))

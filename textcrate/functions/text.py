@@ -107,9 +107,10 @@ def whole_word_mask_pattern(name: Column) -> Column:
 
 def substring_mask_pattern(name: Column) -> Column:
     """Full name first, then each word, as unanchored alternatives where '.'
-    matches any character (the original masking rule of the cast files)."""
+    matches any character, line breaks too (the original masking rule of the cast files)."""
     alts = F.concat(F.array(name), _words(name))
-    return F.array_join(F.transform(alts, lambda a: F.concat(F.lit("("), _dot_wild(a), F.lit(")"))), "|")
+    return F.concat(F.lit("(?s)"),
+                    F.array_join(F.transform(alts, lambda a: F.concat(F.lit("("), _dot_wild(a), F.lit(")"))), "|"))
 
 
 def mask(text: Column, name: Column, mode: str = "word", token: str = "UNK") -> Column:

@@ -41,14 +41,14 @@ def classification_report(preds: DataFrame, by: Sequence[str], label_col: str =
     cells = preds.select(*g, F.inline(parts)).groupBy(*g, "k").agg(
         F.sum("t").alias("_t"), F.sum("p").alias("_p"), F.sum("c").alias("_c"),
         F.sum("ce").alias("_ce"), F.sum("nce").alias("_nce"))
+    t, p = F.col("_t").cast("double"), F.col("_p").cast("double")  # products of longs can overflow
     j = cells.groupBy(*g).agg(
         F.sum("_t").alias("rows"), F.sum("_c").alias("_c"), F.sum("_ce").alias("_ce"), F.sum("_nce").alias("_nce"),
-        F.sum(F.col("_t") * F.col("_p")).alias("_tp"), F.sum(F.col("_p") * F.col("_p")).alias("_pp"),
-        F.sum(F.col("_t") * F.col("_t")).alias("_tt"))
+        F.sum(t * p).alias("_tp"), F.sum(p * p).alias("_pp"), F.sum(t * t).alias("_tt"))
     s = F.col("rows").cast("double")
     c = F.col("_c").cast("double")
-    den = (s * s - F.col("_pp").cast("double")) * (s * s - F.col("_tt").cast("double"))
-    mcc = F.when(den == 0, F.lit(0.0)).otherwise((c * s - F.col("_tp").cast("double")) / F.sqrt(den))
+    den = (s * s - F.col("_pp")) * (s * s - F.col("_tt"))
+    mcc = F.when(den == 0, F.lit(0.0)).otherwise((c * s - F.col("_tp")) / F.sqrt(den))
     cols = [*g, "rows", (c / s).alias("accuracy")]
     if scores_col:
         cols.append(F.try_divide(F.col("_ce"), F.col("_nce")).alias("loss"))

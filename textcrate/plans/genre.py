@@ -22,11 +22,21 @@ from textcrate.sources.tables import distinct_plots, read_table, write_table
 BLANK_TEXT = r"(?U)^[\s\x{FEFF}]*$"
 
 
-def plots(spark: SparkSession, base_dir: str, cols=None, where: Column | None = None) -> DataFrame:
+def raw_plots(spark: SparkSession, base_dir: str, short: bool = False) -> DataFrame:
+    """Plot records as received; with ``short``, also those of the short plot
+    corpus whose id the main one lacks."""
+    films = read_table(spark, base_dir, "film_plots")
+    if not short:
+        return films
+    known = films.select("plot_id").distinct()
+    return films.unionByName(read_table(spark, base_dir, "short_plots").join(known, "plot_id", "left_anti"))
+
+
+def plots(spark: SparkSession, base_dir: str, cols=None, where: Column | None = None, short: bool = False) -> DataFrame:
     """Distinct plot records of ``base_dir`` (``plot_id`` plus ``cols``, all
     columns by default), keeping rows that satisfy ``where``. The filter is
     applied before de-duplication, so it is pushed into the Parquet scan."""
-    raw = read_table(spark, base_dir, "film_plots")
+    raw = raw_plots(spark, base_dir, short)
     if where is not None:
         raw = raw.where(where)
     return distinct_plots(raw, cols)
@@ -42,16 +52,10 @@ def is_blank(c: Column) -> Column:
     return F.coalesce(c, F.lit("")).rlike(BLANK_TEXT)
 
 
-def cleaned_genres(corpus: DataFrame) -> DataFrame:
-    """Plots with a usable genre and a merged ``label`` column."""
-    kept = L.drop_missing(L.filter_values(corpus, "origin", L.GENRE_ORIGINS), "genre", L.GENRE_SENTINELS)
-    return kept.withColumn("label", L.merge_labels(F.col("genre"), L.GENRE_SYNONYMS))
-
-
-def genre_rows(spark: SparkSession, base_dir: str, cols=()) -> DataFrame:
+def genre_rows(spark: SparkSession, base_dir: str, cols=(), short: bool = False) -> DataFrame:
     """Distinct usable genre plots with ``origin``, merged ``label`` and
     ``cols``; the origin and genre filters run in the scan."""
-    p = plots(spark, base_dir, ["origin", "genre", *cols], where=genre_usable())
+    p = plots(spark, base_dir, ["origin", "genre", *cols], where=genre_usable(), short=short)
     return p.withColumn("label", L.merge_labels(F.col("genre"), L.GENRE_SYNONYMS))
 
 
@@ -126,27 +130,35 @@ def balanced_genre_rows(cleaned: DataFrame, more_than: int = 200, cap: int = 100
     return capped, dictionary
 
 
-def with_plot_text(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+def with_plot_text(spark: SparkSession, base_dir: str, rows: DataFrame, short: bool = False) -> DataFrame:
     """Attach the plot text to chosen plots. The chosen ids meet the corpus
     before its de-duplicating shuffle, so only their text ever moves; the
     join strategy is left to adaptive execution (a broadcast of the ids when
     they are few)."""
-    raw = read_table(spark, base_dir, "film_plots").select("plot_id", "plot")
+    raw = raw_plots(spark, base_dir, short).select("plot_id", "plot")
     return raw.join(rows, "plot_id").dropDuplicates(["plot_id"])
 
 
 def genre_dataset(spark: SparkSession, base_dir: str, more_than: int = 200, cap: int = 100,
-                  seed: int = 42, out_dir: str | None = None) -> DataFrame:
+                  seed: int = 42, out_dir: str | None = None, short: bool = False) -> DataFrame:
     """Balanced, encoded genre dataset with a stratified 80/20 split, written
     as a Parquet table and read back (which also cuts the lineage)."""
-    rows, _ = balanced_genre_rows(genre_rows(spark, base_dir), more_than, cap, seed)
+    rows, _ = balanced_genre_rows(genre_rows(spark, base_dir, short=short), more_than, cap, seed)
     split = L.stratified_split(rows, "label", "plot_id", seed)
-    out = with_plot_text(spark, base_dir, split).select(
+    out = with_plot_text(spark, base_dir, split, short).select(
         "plot_id", "plot", "label", F.col("label_id").cast("int"), "split")
     path = out_dir or job_dir(spark, "genre_dataset")
     return write_table(out, path, ["split"])
 
 
+def transformer_genre_dataset(spark: SparkSession, base_dir: str, more_than: int = 200, cap: int = 400,
+                              seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Text, label and 80/20 split for fine-tuning a transformer on genres of
+    both plot corpora; larger classes than the sequence models use."""
+    return genre_dataset(spark, base_dir, more_than, cap, seed, out_dir, short=True).select(
+        "plot_id", F.col("plot").alias("text"), "label", "label_id", "split")
+
+
 def usable_plots(corpus: DataFrame) -> DataFrame:
     """Distinct plots whose text is not empty or white space only."""
     return corpus.where(~is_blank(F.col("plot")))

@@ -29,7 +29,7 @@ from textcrate.plans import genre as G
 from textcrate.plans.logs import GRID_BATCH, GRID_EMBEDDING
 from textcrate.plans.splitfiles import parsed_lines
 from textcrate.plans.vectors import accepted_vectors, align_vectors, pool_documents
-from textcrate.session import job_dir, materialize, path_exists
+from textcrate.session import finished_folders, job_dir, materialize, saved_table
 from textcrate.sources.tables import write_table
 
 SEQUENCE_LENGTH = 200
@@ -44,18 +44,14 @@ CURVE_SCHEMA = T.StructType([
 ])
 
 
-def _save_table(df: DataFrame, path: str) -> DataFrame:
-    return write_table(df, path)
-
-
 # --- sequence datasets -------------------------------------------------------
 
 def genre_sequence_rows(spark: SparkSession, base_dir: str, more_than: int = 200, cap: int = 100,
-                        seed: int = 42, n: int = SEQUENCE_LENGTH) -> tuple[DataFrame, DataFrame]:
+                        seed: int = 42, n: int = SEQUENCE_LENGTH, short: bool = True) -> tuple[DataFrame, DataFrame]:
     """Balanced genre rows encoded with a vocabulary over those rows, split
     64/16/20 at random. Returns (rows with plot text, vocabulary)."""
-    rows, _ = G.balanced_genre_rows(G.genre_rows(spark, base_dir), more_than, cap, seed)
-    rows = materialize(G.with_plot_text(spark, base_dir, rows).select("plot_id", "plot", F.col("label_id").cast("int")))
+    rows, _ = G.balanced_genre_rows(G.genre_rows(spark, base_dir, short=short), more_than, cap, seed)
+    rows = materialize(G.with_plot_text(spark, base_dir, rows, short).select("plot_id", "plot", F.col("label_id").cast("int")))
     vocab = V.build_vocabulary(V.token_counts(V.token_rows(rows, "plot", "plot_id"), "plot_id"), "plot_id")
     enc = V.encode_sequences(rows, "plot", "plot_id", vocab, n)
     split = G.random_split(rows.select("plot_id", "label_id"), "plot_id", seed)
@@ -66,15 +62,15 @@ def genre_sequence_dataset(spark: SparkSession, base_dir: str, more_than: int =
                            seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Balanced genre plots as 200-id sequences with a 64/16/20 split; the
     vocabulary is written as a table beside the dataset."""
-    ds, vocab = genre_sequence_rows(spark, base_dir, more_than, cap, seed)
+    ds, vocab = genre_sequence_rows(spark, base_dir, more_than, cap, seed, short=False)
     path = out_dir or job_dir(spark, "genre_sequence_dataset")
-    _save_table(vocab, f"{path}/vocabulary")
+    saved_table(vocab, f"{path}/vocabulary")
     out = ds.select("plot_id", "label_id", "token_ids", "length", "split")
-    return _save_table(out, f"{path}/dataset")
+    return saved_table(out, f"{path}/dataset")
 
 
 def masked_study_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = parsed_lines(spark, base_dir).where(F.col("masked") & F.col("reason").isNull())
+    lines = parsed_lines(spark, base_dir, single_digit=True).where(F.col("masked") & F.col("reason").isNull())
     return lines.select("line_id", "study", "split", "label_id", "text")
 
 
@@ -102,7 +98,7 @@ def pooled_features(spark: SparkSession, base_dir: str, encoded: DataFrame, voca
     aligned = align_vectors(vocab, vectors, dim, seed)
     pooled = pool_documents(encoded, aligned, id_col, dim)
     feats = encoded.select(id_col, "label_id", "split").join(pooled.select(id_col, "vector"), id_col)
-    return standardized(_save_table(feats, path), id_col)
+    return standardized(saved_table(feats, path), id_col)
 
 
 def standardized(table: DataFrame, id_col: str) -> DataFrame:
@@ -129,10 +125,8 @@ def sweep(features_for, classes: int, path: str, seed: int = 42, rounds: int = R
     curve (one folder per cell), so a stopped sweep resumes where it left."""
     spark = SparkSession.getActiveSession()
     done = set()
-    if path_exists(spark, f"{path}/curves"):
-        for r in spark.read.schema(CURVE_SCHEMA).parquet(f"{path}/curves").select(
-                "embedding_dim", "batch_size").distinct().collect():
-            done.add((r[0], r[1]))
+    for r in _read_curves(spark, path).select("embedding_dim", "batch_size").distinct().collect():
+        done.add((r[0], r[1]))
 
     def run(cell):
         dim, batch = cell
@@ -148,8 +142,7 @@ def sweep(features_for, classes: int, path: str, seed: int = 42, rounds: int = R
 
         _, hist = MD.fit_rounds(make, train, valid, rounds, patience, "valid")
         rows = [(dim, hidden, batch, s, r, loss, acc) for r, s, loss, acc in hist]
-        spark.createDataFrame(rows, CURVE_SCHEMA).write.mode("errorifexists").parquet(
-            f"{path}/curves/cell={dim}x{batch}")
+        saved_table(spark.createDataFrame(rows, CURVE_SCHEMA), f"{path}/curves/{dim}x{batch}")
 
     todo = [(d, b) for d in GRID_EMBEDDING for b in GRID_BATCH if (d, b) not in done]
     for dim in sorted({d for d, _ in todo}):
@@ -159,8 +152,9 @@ def sweep(features_for, classes: int, path: str, seed: int = 42, rounds: int = R
 
 
 def _read_curves(spark: SparkSession, path: str) -> DataFrame:
-    if path_exists(spark, f"{path}/curves"):
-        return spark.read.schema(CURVE_SCHEMA).parquet(f"{path}/curves").select(*CURVE_SCHEMA.names)
+    done = finished_folders(spark, f"{path}/curves/*")
+    if done:
+        return spark.read.schema(CURVE_SCHEMA).parquet(*done)
     return spark.createDataFrame([], CURVE_SCHEMA)
 
 
@@ -180,8 +174,8 @@ def genre_lstm_sweep(spark: SparkSession, base_dir: str, more_than: int = 200, c
     sequences; curves are written per cell and a rerun skips finished cells."""
     path = out_dir or job_dir(spark, "genre_lstm_sweep")
     ds, vocab = genre_sequence_rows(spark, base_dir, more_than, cap, seed)
-    encoded = _save_table(ds.select("plot_id", "label_id", "split", "token_ids", "length"), f"{path}/encoded")
-    vocab = _save_table(vocab, f"{path}/vocabulary")
+    encoded = saved_table(ds.select("plot_id", "label_id", "split", "token_ids", "length"), f"{path}/encoded")
+    vocab = saved_table(vocab, f"{path}/vocabulary")
     classes = _classes(encoded)
     if classes:
         sweep(_feature_cache(spark, base_dir, encoded, vocab, "plot_id", seed, path), classes, path, seed)
@@ -197,8 +191,8 @@ def cast_lstm_sweep(spark: SparkSession, base_dir: str, study: str | None = None
     if study is None:
         return _read_curves(spark, path).withColumn("study", F.lit(None).cast("string"))
     ds, vocab = cast_study_sequences(spark, base_dir, study)
-    encoded = _save_table(ds, f"{path}/encoded")
-    vocab = _save_table(vocab, f"{path}/vocabulary")
+    encoded = saved_table(ds, f"{path}/encoded")
+    vocab = saved_table(vocab, f"{path}/vocabulary")
     sweep(_feature_cache(spark, base_dir, encoded, vocab, "line_id", seed, path), 10, path, seed)
     curves = _read_curves(spark, path)
     return curves.select(F.lit(study).alias("study"), *curves.columns)
@@ -234,11 +228,9 @@ def final_runs(feats: DataFrame, dim: int, hidden: int, batch: int, classes: int
 
 
 def _run_cells(preds: DataFrame, by: list[str], classes: int) -> DataFrame:
-    spark = preds.sparkSession
     keys = preds.select(*by).distinct().withColumn("k", F.lit(classes))
     cells = M.confusion_cells(preds, by, keys)
     acc = preds.groupBy(*by).agg(F.avg((F.col("label_id") == F.col("prediction")).cast("double")).alias("accuracy"))
-    del spark
     return cells.join(acc, by)
 
 
@@ -249,16 +241,16 @@ def genre_lstm_final_runs(spark: SparkSession, base_dir: str, more_than: int = 2
     Per-run accuracy and the pooled matrix are written as tables."""
     path = out_dir or job_dir(spark, "genre_lstm_final_runs")
     ds, vocab = genre_sequence_rows(spark, base_dir, more_than, cap, seed)
-    encoded = _save_table(ds.select("plot_id", "label_id", "split", "token_ids", "length"), f"{path}/encoded")
+    encoded = saved_table(ds.select("plot_id", "label_id", "split", "token_ids", "length"), f"{path}/encoded")
     classes = _classes(encoded)
     schema = "run_id int, label_id int, prediction int, n bigint, share double, accuracy double"
     if not classes:
         return spark.createDataFrame([], schema)
-    feats = pooled_features(spark, base_dir, encoded, _save_table(vocab, f"{path}/vocabulary"), "plot_id", 50,
+    feats = pooled_features(spark, base_dir, encoded, saved_table(vocab, f"{path}/vocabulary"), "plot_id", 50,
                             seed, f"{path}/features_50")
-    preds = _save_table(final_runs(feats, 50, 25, 16, classes, seed=seed), f"{path}/predictions")
+    preds = saved_table(final_runs(feats, 50, 25, 16, classes, seed=seed), f"{path}/predictions")
     cells = _run_cells(preds, ["run_id"], classes)
-    out = _save_table(cells.select("run_id", "label_id", "prediction", "n", "share", "accuracy"), f"{path}/cells")
+    out = saved_table(cells.select("run_id", "label_id", "prediction", "n", "share", "accuracy"), f"{path}/cells")
     out.select("run_id", "accuracy").distinct().write.mode("errorifexists").parquet(f"{path}/run_accuracy")
     M.confusion_cells(preds.withColumn("pool", F.lit(1)), ["pool"], spark.range(1).select(
         F.lit(1).alias("pool"), F.lit(classes).alias("k"))).drop("pool").write.mode("errorifexists").parquet(
@@ -276,11 +268,11 @@ def cast_lstm_final_runs(spark: SparkSession, base_dir: str, seed: int = 42, out
     for study in sorted(studies):
         ds, vocab = cast_study_sequences(spark, base_dir, study)
         sp = f"{path}/study={study}"
-        encoded = _save_table(ds, f"{sp}/encoded")
-        feats = pooled_features(spark, base_dir, encoded, _save_table(vocab, f"{sp}/vocabulary"), "line_id", 200,
+        encoded = saved_table(ds, f"{sp}/encoded")
+        feats = pooled_features(spark, base_dir, encoded, saved_table(vocab, f"{sp}/vocabulary"), "line_id", 200,
                                 seed, f"{sp}/features_200")
         preds = final_runs(feats, 200, 100, 32, 10, seed=seed).withColumn("study", F.lit(study))
-        parts.append(_save_table(preds, f"{sp}/predictions"))
+        parts.append(saved_table(preds, f"{sp}/predictions"))
     schema = "study string, run_id int, label_id int, prediction int, n bigint, accuracy double"
     if not parts:
         return spark.createDataFrame([], schema)
@@ -288,7 +280,7 @@ def cast_lstm_final_runs(spark: SparkSession, base_dir: str, seed: int = 42, out
     for p in parts[1:]:
         preds = preds.unionByName(p)
     cells = _run_cells(preds, ["study", "run_id"], 10)
-    out = _save_table(cells.select("study", "run_id", "label_id", "prediction", "n", "accuracy"), f"{path}/cells")
+    out = saved_table(cells.select("study", "run_id", "label_id", "prediction", "n", "accuracy"), f"{path}/cells")
     out.select("study", "run_id", "accuracy").distinct().write.mode("errorifexists").parquet(f"{path}/run_accuracy")
     pooled = out.groupBy("study", "label_id", "prediction").agg(F.sum("n").alias("n"))
     pooled.write.mode("errorifexists").parquet(f"{path}/pooled_confusion")
@@ -302,7 +294,7 @@ def fit_genre_classifier(spark: SparkSession, base_dir: str, more_than: int = 20
     """Fit on the genre dataset's train plots, save the model, reload it and
     predict the test plots: scores per class and the predicted id."""
     path = out_dir or job_dir(spark, "fit_genre_classifier")
-    ds = G.genre_dataset(spark, base_dir, more_than, cap, seed, out_dir=f"{path}/dataset")
+    ds = G.genre_dataset(spark, base_dir, more_than, cap, seed, f"{path}/dataset", short=True)
     train, test = ds.where(F.col("split") == "train"), ds.where(F.col("split") == "test")
     schema = "plot_id bigint, label_id int, prediction int, scores array<double>"
     if MD.is_empty(train):
@@ -323,17 +315,21 @@ def fit_cast_classifier(spark: SparkSession, base_dir: str, out_dir: str | None
     lines = write_table(masked_study_lines(spark, base_dir), f"{path}/lines", ["study"])
     studies = sorted(r[0] for r in lines.select("study").distinct().collect())
 
-    def fit(study: str) -> DataFrame | None:
+    def fit(study: str) -> DataFrame:
         d = lines.where(F.col("study") == study)
         train, test = d.where(F.col("split") == "train"), d.where(F.col("split") == "test")
-        if MD.is_empty(train):
-            return None
+        if MD.is_empty(train):  # nothing learned: every class is as likely
+            return test.select("study", "line_id", "label_id", F.lit(0).alias("prediction"),
+                               F.array_repeat(F.lit(0.1).cast("double"), 10).alias("scores"))
         MD.text_classifier("text").fit(train).save(f"{path}/model/study={study}")
         model = PipelineModel.load(f"{path}/model/study={study}")
-        return MD.predict(model, test, ["study", "line_id", "label_id"])
+        found = MD.predict(model, test, ["study", "line_id", "label_id"])
+        missing = F.array_repeat(F.lit(0.0).cast("double"), F.greatest(F.lit(10) - F.size("scores"), F.lit(0)))
+        return found.withColumn("scores", F.concat("scores", missing)).select(
+            "study", "line_id", "label_id", "prediction", "scores")
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        parts = [p for p in pool.map(fit, studies) if p is not None]
+        parts = list(pool.map(fit, studies))
     if not parts:
         return spark.createDataFrame([], "study string, line_id bigint, label_id int, prediction int, scores array<double>")
     out = parts[0]
@@ -347,8 +343,8 @@ def predict_genres(spark: SparkSession, base_dir: str, more_than: int = 200, cap
     """Score every distinct plot with the classifier fitted on the genre
     dataset's train rows; decode the prediction with the label dictionary."""
     path = out_dir or job_dir(spark, "predict_genres")
-    corpus = G.plots(spark, base_dir, [F.coalesce("plot", F.lit("")).alias("plot")])
-    ds = G.genre_dataset(spark, base_dir, more_than, cap, seed, out_dir=f"{path}/dataset")
+    corpus = G.plots(spark, base_dir, [F.coalesce("plot", F.lit("")).alias("plot")], short=True)
+    ds = G.genre_dataset(spark, base_dir, more_than, cap, seed, f"{path}/dataset", short=True)
     train = ds.where(F.col("split") == "train")
     if MD.is_empty(train):
         return corpus.select("plot_id", F.array().cast("array<double>").alias("scores"),
@@ -373,26 +369,22 @@ def fit_with_history(spark: SparkSession, base_dir: str, more_than: int = 200, c
     path = out_dir or job_dir(spark, "fit_with_history")
     schema = T.StructType([T.StructField("round", T.IntegerType()), T.StructField("split", T.StringType()),
                            T.StructField("loss", T.DoubleType()), T.StructField("accuracy", T.DoubleType())])
-    if path_exists(spark, f"{path}/encoded") and path_exists(spark, f"{path}/vocabulary"):
-        encoded = spark.read.parquet(f"{path}/encoded")
-        vocab = spark.read.parquet(f"{path}/vocabulary")
-    else:
-        ds, vocab = genre_sequence_rows(spark, base_dir, more_than, cap, seed)
-        encoded = _save_table(ds.select("plot_id", "label_id", "split", "token_ids", "length"), f"{path}/encoded")
-        vocab = _save_table(vocab, f"{path}/vocabulary")
+    ds, vocab = genre_sequence_rows(spark, base_dir, more_than, cap, seed)
+    encoded = saved_table(ds.select("plot_id", "label_id", "split", "token_ids", "length"), f"{path}/encoded")
+    vocab = saved_table(vocab, f"{path}/vocabulary")
     classes = _classes(encoded)
     if not classes:
         return spark.createDataFrame([], schema)
-    if path_exists(spark, f"{path}/features_50"):
-        feats = standardized(spark.read.parquet(f"{path}/features_50"), "plot_id")
-    else:
-        feats = pooled_features(spark, base_dir, encoded, vocab, "plot_id", 50, seed, f"{path}/features_50")
+    feats = pooled_features(spark, base_dir, encoded, vocab, "plot_id", 50, seed, f"{path}/features_50")
     train, valid = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "valid")
-    if path_exists(spark, f"{path}/weights"):
-        hist = spark.read.schema(schema).parquet(f"{path}/history").collect()
-        saved = spark.read.parquet(f"{path}/weights").orderBy(F.desc("round")).first()
-    else:
-        hist, saved = [], None
+    kept = T.StructType([*schema.fields, T.StructField("weights", T.StringType())])
+
+    def history() -> DataFrame:
+        done = finished_folders(spark, f"{path}/rounds/*")
+        return spark.read.schema(kept).parquet(*done) if done else spark.createDataFrame([], kept)
+
+    hist = history().drop("weights").collect()
+    saved = history().orderBy(F.desc("round")).first()
     start = saved["round"] + 1 if saved else 0
     weights = json.loads(saved["weights"]) if saved else None
     best, best_at, stopped = None, None, False
@@ -409,13 +401,11 @@ def fit_with_history(spark: SparkSession, base_dir: str, more_than: int = 200, c
         model = est.fit(train)
         weights = model.weights.toArray().tolist()
         m = MD.round_metrics(model, {"train": train, "valid": valid})
-        spark.createDataFrame([(r, s, float(v[0]), float(v[1])) for s, v in m.items()], schema).write.mode(
-            "errorifexists").parquet(f"{path}/history/r={r}")
-        spark.createDataFrame([(r, json.dumps(weights))], "round int, weights string").write.mode(
-            "errorifexists").parquet(f"{path}/weights/r={r}")
+        rows = [(r, s, float(v[0]), float(v[1]), json.dumps(weights)) for s, v in m.items()]
+        saved_table(spark.createDataFrame(rows, kept).coalesce(1), f"{path}/rounds/{r}")
         acc = m["valid"][1]
         if best is None or acc > best:
             best, best_at = acc, r
         elif acc < best and r - best_at >= patience:
             break
-    return spark.read.schema(schema).parquet(f"{path}/history").select("round", "split", "loss", "accuracy")
+    return history().select("round", "split", "loss", "accuracy")

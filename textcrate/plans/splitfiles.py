@@ -19,8 +19,8 @@ from textcrate.sources.tables import read_table
 COLUMNS = ["line_id", "study", "chunk_size", "masked", "split", "line_no", "label_id", "text"]
 
 
-def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_lines(read_table(spark, base_dir, "labelled_lines"))
+def parsed_lines(spark: SparkSession, base_dir: str, single_digit: bool = False) -> DataFrame:
+    return parse_lines(read_table(spark, base_dir, "labelled_lines"), single_digit)
 
 
 def valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ WITH p AS (
 valid AS (
   SELECT line_id, f.study AS study, TRY_CAST(f.size AS INTEGER) AS chunk_size, f.m <> '' AS masked, f.split AS split,
          line_no, TRY_CAST(lt AS INTEGER) AS label_id, text
-  FROM p WHERE f.split <> '' AND regexp_full_match(lt, '[0-9]+') AND length(lt) <= 9
+  FROM p WHERE f.split <> '' AND regexp_full_match(lt, '[0-9]+')
            AND TRY_CAST(lt AS INTEGER) BETWEEN 0 AND 9 AND text IS NOT NULL)
 """
 
@@ -103,7 +103,7 @@ def cast_sequence_dataset(spark: SparkSession, base_dir: str, n: int = 200, min_
     every later step reads the valid part, so the raw lines are parsed once.
     Also writes ``coverage`` (all classes present per split?) and
     ``vocabulary`` (per study)."""
-    lines = parsed_lines(spark, base_dir).where(F.col("masked"))
+    lines = parsed_lines(spark, base_dir, single_digit=True).where(F.col("masked"))
     path = out_dir or job_dir(spark, "cast_sequence_dataset")
     kept = ["line_id", "file_name", "line_no", "label_raw", "text", "reason", "study", "split", "label_id"]
     table = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("table")

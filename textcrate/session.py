@@ -83,15 +83,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def bounded_local(df: DataFrame, max_rows: int) -> DataFrame:
-    """A table known to hold at most ``max_rows`` rows (such as a top-k),
-    computed once and held as a local relation, so the branches that read
-    it and any broadcast of it cost nothing further. The bound is checked:
-    a larger table is written with :func:`materialize` instead."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return materialize(df)
-    return df.sparkSession.createDataFrame(rows, df.schema)
+def saved_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once as a Parquet table under ``path``. A rerun finds the
+    finished table (``_SUCCESS``) and reads it; a folder that a stopped run
+    left unfinished stays untouched, and a numbered one beside it is used."""
+    spark, at, n = df.sparkSession, path, 1
+    while path_exists(spark, at) and not path_exists(spark, f"{at}/_SUCCESS"):
+        n += 1
+        at = f"{path}_{n}"
+    if not path_exists(spark, at):
+        df.write.mode("errorifexists").parquet(at)
+    return spark.read.schema(df.schema).parquet(at)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write was committed, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
@@ -106,6 +115,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def ship_by_value(module) -> None:
     """Serialise ``module``'s functions by value when they are sent to Python
     workers, so executors need not have this package installed."""

@@ -80,6 +80,7 @@ PREDICTION_SCORES = T.StructType([
 
 SCHEMAS = {
     "film_plots": FILM_PLOTS,
+    "short_plots": FILM_PLOTS,
     "labelled_lines": LABELLED_LINES,
     "word_vectors": WORD_VECTORS,
     "epoch_log": EPOCH_LOG,
