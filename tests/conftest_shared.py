@@ -12,7 +12,7 @@ import pytest
 
 from textcrate.session import local_session, shared_dir, use_checkpoint_dir
 
-TABLES = ("film_plots", "labelled_lines", "word_vectors", "epoch_log", "step_log", "prediction_scores")
+TABLES = ("film_plots", "labelled_lines", "word_vectors", "epoch_log", "step_log", "prediction_scores", "ablation_log")
 
 
 def data_root() -> str:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest_shared import assert_same_rows, duck_for, table_dir
+from textcrate.plans import ablation as A
 from textcrate.plans import cast as C
 from textcrate.plans import genre as G
 from textcrate.plans import logs as LG
@@ -53,6 +54,7 @@ CASES = [
     (P.run_accuracy_summary, P.RUN_ACCURACY_SUMMARY_SQL),
     (P.class_precision_recall, P.CLASS_PRECISION_RECALL_SQL),
     (VE.vector_coverage, VE.VECTOR_COVERAGE_SQL),
+    (A.ablation_report, A.ABLATION_REPORT_SQL),
     (J.stream_plot_ingest, G.LOAD_PLOTS_SQL),
     (J.stream_genre_day_counts, J.STREAM_GENRE_DAY_COUNTS_SQL),
     (J.stream_early_stop, J.STREAM_EARLY_STOP_SQL),

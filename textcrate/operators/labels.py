@@ -52,13 +52,6 @@ def class_counts(df: DataFrame, col: str, share: bool = False) -> DataFrame:
     return counts
 
 
-def keep_frequent_labels(df: DataFrame, col: str, more_than: int) -> DataFrame:
-    """Keep rows whose label occurs more than ``more_than`` times (semi-join
-    against the small label-count table)."""
-    frequent = class_counts(df, col).where(F.col("n") > more_than).select(col)
-    return df.join(frequent, col, "left_semi")
-
-
 def label_dictionary(counts: DataFrame, col: str = "label", id_col: str = "label_id") -> DataFrame:
     """Number labels densely from 0 in ascending binary (UTF-8 byte) order.
 

@@ -53,11 +53,11 @@ def build_vocabulary(counts: DataFrame, id_col: str, min_count: int = 3,
     are numbered from 2 in first-occurrence order, per group."""
     g = list(groups)
     first = f"first_{id_col}"
-    kept = quantile_bucket(materialize(counts.where(F.col("n") >= min_count)), first)
+    kept = quantile_bucket(materialize(
+        counts.where(F.col("n") >= min_count).select(*g, "token", "n", first, "first_position")), first)
     ranked = global_rank(kept, [first, "first_position"], F.col("_qb"), g, "_rank").drop("_qb")
     words = ranked.select(*g, "token", (F.col("_rank") + 1).cast("int").alias("token_id"), "n")
-    reserved = words.sparkSession.createDataFrame(
-        [(PAD, 0), (UNK, 1)], "token string, token_id int").withColumn("n", F.lit(None).cast("long"))
+    reserved = reserved_rows(words.sparkSession).withColumn("n", F.lit(None).cast("long"))
     if g:
         reserved = counts.select(*g).distinct().select(*g, F.inline(F.array(
             F.struct(F.lit(PAD).alias("token"), F.lit(0).alias("token_id"), F.lit(None).cast("long").alias("n")),
@@ -66,6 +66,7 @@ def build_vocabulary(counts: DataFrame, id_col: str, min_count: int = 3,
 
 
 def reserved_rows(spark: SparkSession) -> DataFrame:
+    """The padding and unknown-token entries that every vocabulary starts with."""
     return spark.createDataFrame([(PAD, 0), (UNK, 1)], "token string, token_id int")
 
 

@@ -60,9 +60,11 @@ def top_cast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 
 def top_cast_plots(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """Every mention of a top name, with the plot text."""
+    """Every mention of a top name, with the plot text. Mentions meet the
+    corpus before repeats are dropped, so only the text of their plots moves."""
     m, top = top_of(spark, base_dir, k)
-    rows = E.entity_documents(m, top, plots(spark, base_dir, ["plot"]))
+    texts = read_table(spark, base_dir, "film_plots").select("plot_id", "plot")
+    rows = E.entity_documents(m, top, texts).dropDuplicates(["plot_id", "position"])
     return rows.select("plot_id", F.col("position").cast("int"), "entity", "label_id", "plot")
 
 
@@ -104,13 +106,11 @@ def top_cast_chunk_keys(spark: SparkSession, base_dir: str, k: int = 10, size: i
 
 
 def with_chunk_text(spark: SparkSession, base_dir: str, keys: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
-    """Add ``text``, the chunk ``chunk_no`` of each key's plot. Only plots
-    longer than one chunk are read with their text; the de-duplicated plots
-    are already partitioned by ``plot_id``, so only the keys move for the
-    join."""
-    docs = plots(spark, base_dir, ["plot"], where=F.length("plot") > size)
-    joined = keys.join(docs, "plot_id")
-    return joined.withColumn("text", X.chunk(F.col("plot"), F.col("chunk_no"), size)).drop("plot")
+    """Add ``text``, the chunk ``chunk_no`` of each key's plot. The keys meet the
+    corpus before repeats are dropped, so only their chunks move afterwards."""
+    docs = read_table(spark, base_dir, "film_plots").where(F.length("plot") > size).select("plot_id", "plot")
+    chunks = keys.join(docs, "plot_id").withColumn("text", X.chunk(F.col("plot"), F.col("chunk_no"), size))
+    return chunks.drop("plot").dropDuplicates(["example_id"])
 
 
 def top_cast_chunks(spark: SparkSession, base_dir: str, k: int = 10, size: int = CHUNK_SIZE) -> DataFrame:

@@ -16,7 +16,7 @@ from textcrate.functions.keys import order_key
 from textcrate.operators import labels as L
 from textcrate.operators.ranking import BUCKET_BITS, assign_segments, global_rank, hash_bucket, split_three_way
 from textcrate.session import job_dir, materialize
-from textcrate.sources.tables import distinct_plots, read_table, write_table
+from textcrate.sources.tables import distinct_plots, read_table, write_table, written_part
 
 # Unicode white space or byte-order marks only (or nothing at all).
 BLANK_TEXT = r"(?U)^[\s\x{FEFF}]*$"
@@ -234,7 +234,7 @@ def load_plots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     tagged = corpus.select("*", F.when(blank, F.lit("blank plot")).alias("reason"),
                            F.when(blank, F.lit("quarantine")).otherwise(F.lit("plots")).alias("table"))
     tagged.write.mode("errorifexists").partitionBy("table").parquet(path)
-    return spark.read.schema(corpus.schema).parquet(f"{path}/table=plots")
+    return written_part(spark, path, corpus.schema, "plots")
 
 
 LOAD_PLOTS_SQL = r"""

@@ -17,14 +17,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textcrate.functions import scores as SC
+from textcrate.functions import text as X
 from textcrate.operators import metrics as M
 from textcrate.operators import models as MD
 from textcrate.operators import vocab as V
+from textcrate.plans import cast as C
 from textcrate.plans import genre as G
 from textcrate.plans.logs import GRID_BATCH, GRID_EMBEDDING
 from textcrate.plans.splitfiles import parsed_lines
@@ -305,8 +309,9 @@ def fit_genre_classifier(spark: SparkSession, base_dir: str, more_than: int = 20
 
 
 def fit_cast_classifier(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One model per study fitted on its masked train lines (saved under
-    ``model/study=<s>``), predicting its test lines.
+    """One model per study fitted on its masked train lines, its penalty chosen
+    on the valid lines (saved under ``model/study=<s>``), predicting its test
+    lines.
 
     The validated lines are written once, partitioned by study, so each fit
     reads only its own study's files. The studies' independent fits are
@@ -321,7 +326,7 @@ def fit_cast_classifier(spark: SparkSession, base_dir: str, out_dir: str | None
         if MD.is_empty(train):  # nothing learned: every class is as likely
             return test.select("study", "line_id", "label_id", F.lit(0).alias("prediction"),
                                F.array_repeat(F.lit(0.1).cast("double"), 10).alias("scores"))
-        MD.text_classifier("text").fit(train).save(f"{path}/model/study={study}")
+        MD.tuned_text_classifier(train, d.where(F.col("split") == "valid")).save(f"{path}/model/study={study}")
         model = PipelineModel.load(f"{path}/model/study={study}")
         found = MD.predict(model, test, ["study", "line_id", "label_id"])
         missing = F.array_repeat(F.lit(0.0).cast("double"), F.greatest(F.lit(10) - F.size("scores"), F.lit(0)))
@@ -357,6 +362,37 @@ def predict_genres(spark: SparkSession, base_dir: str, more_than: int = 200, cap
     return decode_labels(scored, dictionary).select("plot_id", "scores", "prediction", "label")
 
 
+def predict_main_actor(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 42, size: int = C.CHUNK_SIZE,
+                       out_dir: str | None = None) -> DataFrame:
+    """Guess which of the ``k`` most credited names each film stars, from its
+    plot. The classifier learns from the train chunks of the cast dataset and is
+    saved under ``<out>/model``. It scores whole chunks of long plots and short
+    plots whole; ``scores`` are the mean probabilities of a plot's chunks, and
+    ``credited`` says whether its cast holds the predicted name. Blank plots are
+    left out."""
+    path = out_dir or job_dir(spark, "predict_main_actor")
+    chunks = C.cast_dataset(spark, base_dir, k, seed, f"{path}/dataset")
+    train = chunks.where(F.col("split") == "train")
+    if MD.is_empty(train):
+        return spark.createDataFrame([], "plot_id bigint, chunks int, scores array<double>, prediction int, "
+                                         "entity string, credited boolean")
+    names = materialize(C.top_cast(spark, base_dir, k).select("label_id", "entity"))
+    MD.tuned_text_classifier(train, chunks.where(F.col("split") == "valid")).save(f"{path}/model")
+    model = PipelineModel.load(f"{path}/model")
+    corpus = G.plots(spark, base_dir, ["plot", "cast_list"], where=~G.is_blank(F.col("plot")))
+    last = F.greatest(F.floor(F.length("plot") / F.lit(size)) - 1, F.lit(0)).cast("int")
+    pieces = (corpus.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last)))
+              .select("plot_id", "cast_list", X.chunk(F.col("plot"), F.col("chunk_no"), size).alias("text")))
+    pooled = model.transform(pieces).groupBy("plot_id").agg(
+        F.count(F.lit(1)).cast("int").alias("chunks"), F.max("cast_list").alias("cast_list"),
+        vector_to_array(Summarizer.mean(F.col("prob"))).alias("scores"))
+    missing = F.array_repeat(F.lit(0.0), F.lit(names.count()) - F.size("scores"))
+    scored = pooled.withColumn("scores", F.concat("scores", missing)).withColumn("prediction", SC.argmax(F.col("scores")))
+    named = scored.join(F.broadcast(names), F.col("prediction") == F.col("label_id"))
+    credited = F.coalesce(F.array_contains(X.split_names(F.col("cast_list")), F.col("entity")), F.lit(False))
+    return named.select("plot_id", "chunks", "scores", "prediction", "entity", credited.alias("credited"))
+
+
 # --- round-by-round history ---------------------------------------------------------------
 
 def fit_with_history(spark: SparkSession, base_dir: str, more_than: int = 200, cap: int = 100, seed: int = 42,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textcrate.operators import vocab as V
 from textcrate.session import job_dir
 from textcrate.sources.split_files import parse_lines
-from textcrate.sources.tables import read_table
+from textcrate.sources.tables import read_table, written_part
 
 COLUMNS = ["line_id", "study", "chunk_size", "masked", "split", "line_no", "label_id", "text"]
 
@@ -38,7 +38,7 @@ def load_split_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
     table = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("table")
     lines.select(*COLUMNS, *extra, table).write.mode("errorifexists").partitionBy("table", "split").parquet(
         f"{path}/lines")
-    return spark.read.schema(lines.select(*COLUMNS).schema).parquet(f"{path}/lines/table=valid").select(*COLUMNS)
+    return written_part(spark, f"{path}/lines", lines.select(*COLUMNS).schema, "valid")
 
 
 LINES_SQL = r"""
@@ -108,7 +108,7 @@ def cast_sequence_dataset(spark: SparkSession, base_dir: str, n: int = 200, min_
     kept = ["line_id", "file_name", "line_no", "label_raw", "text", "reason", "study", "split", "label_id"]
     table = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("table")
     lines.select(*kept, table).write.mode("errorifexists").partitionBy("table").parquet(f"{path}/lines")
-    written = spark.read.schema(lines.select(*kept).schema).parquet(f"{path}/lines/table=valid")
+    written = written_part(spark, f"{path}/lines", lines.select(*kept).schema, "valid")
     valid = written.select("line_id", "study", "split", "label_id", "text")
     coverage = valid.groupBy("study", "split").agg(F.count_distinct("label_id").alias("labels")).withColumn(
         "complete", F.col("labels") == expected)

@@ -78,6 +78,13 @@ PREDICTION_SCORES = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+ABLATION_LOG = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("log_file", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS = {
     "film_plots": FILM_PLOTS,
     "short_plots": FILM_PLOTS,
@@ -86,6 +93,7 @@ SCHEMAS = {
     "epoch_log": EPOCH_LOG,
     "step_log": STEP_LOG,
     "prediction_scores": PREDICTION_SCORES,
+    "ablation_log": ABLATION_LOG,
 }
 
 
@@ -146,11 +154,13 @@ def distinct_plots(plots: DataFrame, cols=None) -> DataFrame:
     unused columns below the shuffle: a branch that needs only ids and labels
     (class counts, rank buckets) reads and moves just those columns, and only
     the branch that needs the plot text ever reads it. Row filters applied
-    before this call reach the Parquet scan.
+    before this call reach the Parquet scan. Rows are dealt out by ``plot_id``
+    first: few repeat, and dropping repeats before the shuffle as well would
+    sort all text twice.
     """
     if cols is not None:
         plots = plots.select("plot_id", *cols)
-    return plots.dropDuplicates(["plot_id"])
+    return plots.repartition("plot_id").dropDuplicates(["plot_id"])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -163,3 +173,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def written_part(spark: SparkSession, path: str, schema: T.StructType, part: str) -> DataFrame:
+    """Rows of the table at ``path``, which was written partitioned by a column
+    ``table``, where that column is ``part``. A part that got no row has no
+    folder of its own and reads as empty."""
+    whole = T.StructType([*schema.fields, T.StructField("table", T.StringType())])
+    return spark.read.schema(whole).parquet(path).where(F.col("table") == part).select(*schema.names)
