@@ -177,9 +177,9 @@ def test_classifier_beats_majority(spark, tmp_path):
         (r["plot_id"], r["prediction"]) for r in again.collect())
 
 
-def test_default_thresholds_leave_small_tables_empty(spark):
+def test_default_thresholds_need_the_short_plots_in_small_tables(spark):
     assert G.genre_label_dictionary(spark, table_dir("sf0.01")).count() == 0
-    assert MO.fit_genre_classifier(spark, table_dir("sf0.01")).count() == 0
+    assert MO.fit_genre_classifier(spark, table_dir("sf0.01")).count() > 0
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
