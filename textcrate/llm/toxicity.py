@@ -75,12 +75,14 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.cuts - total, -500, 500)))
 
 
-def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, rate: float = 0.05,
-                ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, rate: float = 0.2,
+                ridge: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Weights and growing cuts that maximise the likelihood of ``grade`` (0 to
     ``grades``), by gradient steps with adaptive rates. Gaps between cuts are
-    kept positive as exponentials."""
+    kept positive as exponentials. ``ridge`` weighs against the sum over all
+    rows, so more rows allow larger weights."""
     width = x.shape[1]
+    ridge /= max(1, len(x))
     share = [(np.mean(grade >= k) if len(grade) else 0) for k in range(1, grades + 1)]
     first = np.log((1 - share[0] + 1e-3) / (share[0] + 1e-3))
     p = np.concatenate((np.zeros(width), [first], np.zeros(grades - 1)))
@@ -89,7 +91,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400,
     for t in range(1, steps + 1 if len(grade) else 1):
         gaps = np.exp(p[width + 1:])
         cuts = p[width] + np.concatenate(([0.0], np.cumsum(gaps)))
-        over = 1 / (1 + np.exp(np.clip(cuts[None] - (x @ p[:width])[:, None], -30, 30)))
+        over = 1 / (1 + np.exp(np.clip(cuts[None] - (x @ p[:width].astype(x.dtype))[:, None], -30, 30)))
         bounds = np.concatenate((np.ones((len(x), 1)), over, np.zeros((len(x), 1))), axis=1)
         slope = bounds * (1 - bounds)
         mass = np.maximum(bounds[rows, grade] - bounds[rows, grade + 1], 1e-9)
@@ -97,7 +99,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400,
         by_cut = np.stack([np.where(grade == k, -low, 0) + np.where(grade == k - 1, high, 0)
                            for k in range(1, grades + 1)], axis=1).mean(axis=0)
         tails = by_cut[::-1].cumsum()[::-1]
-        g = np.concatenate((x.T @ (low - high) / len(x) - ridge * p[:width], [tails[0]], tails[1:] * gaps))
+        g = np.concatenate((x.T @ (low - high).astype(x.dtype) / len(x) - ridge * p[:width], [tails[0]], tails[1:] * gaps))
         mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
         p = p + rate * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-9)
     return p[:width], p[width] + np.concatenate(([0.0], np.cumsum(np.exp(p[width + 1:]))))
