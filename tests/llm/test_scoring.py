@@ -18,7 +18,7 @@ def test_language_profiles(spark):
     profiles = langid.learn_profiles(spark.createDataFrame([*rows, (99, None, "fr", ""), (98, "x", None, "")], DOCS))
     assert {r["lang"] for r in profiles.select("lang").distinct().collect()} == {"en", "de"}
     odd = [(1, "the man was with the dog", None, ""), (2, "das wetter ist nicht für die katze", None, ""),
-           (3, None, None, ""), (4, "", None, ""), (5, "12 34 !!", None, ""), (1, "the house " * 5000, None, "")]
+           (3, None, None, ""), (4, "", None, ""), (5, "12 34 ½ Ⅷ ² !!", None, ""), (1, "the house " * 5000, None, "")]
     got = langid.identify(spark.createDataFrame(odd, DOCS), profiles)
     assert got.columns == ["doc_id", "text", "lang", "score", "lang_pred"]
     assert sorted((r["doc_id"], r["lang_pred"]) for r in got.collect()) == [

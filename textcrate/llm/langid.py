@@ -9,7 +9,6 @@ n-grams it lacks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from textcrate.llm.common import crc_fold, load
 
-LETTER = re.compile(r"[^\W\d_]")
 PROFILE = 300
 UNKNOWN = "und"
 
@@ -107,7 +105,7 @@ def language_of(profiles: DataFrame, size: int = PROFILE):
     def nearest(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
-            if not langs or text is None or not LETTER.search(text):
+            if not langs or text is None or not any(map(str.isalpha, text)):
                 out.append((UNKNOWN, 0.0))
                 continue
             own = column[top_grams(text, size)]
