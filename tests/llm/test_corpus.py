@@ -140,6 +140,41 @@ def test_empty_tables(spark):
     assert packing.pack_texts(spark, none, "").count() == 0
 
 
+def odd_documents(spark):
+    """Made-up documents with nulls in every column, repeats, a very long text and clashing column names."""
+    rows = [(1, "The same words stand here twice.", "en", "web", "x", 1, 0.5), (1, "The same words stand here twice.", "en", "web", "x", 1, 0.5),
+            (2, "the  same words stand here twice.", "en", None, None, None, None), (None, "A text without an id.", None, "web", "y", 2, 0.1),
+            (3, None, "en", "web", "z", 3, 0.2), (4, "", None, None, "z", 3, 0.2), (5, " \n\t ", "en", "web", "z", 3, 0.2),
+            (6, " ".join(f"word{i}" for i in range(60_000)), "en", "web", "long", 4, 0.3), (None,) * 7]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string, tokens int, probability double")
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_stages_keep_odd_rows_whole(spark, name, stage):
+    docs = odd_documents(spark)
+    got = stage(spark, docs, "")
+    assert got.schema == docs.schema
+    assert not Counter(map(tuple, got.collect())) - Counter(map(tuple, docs.collect()))
+    if name != "source mix":  # the mix draws at random; every other stage keeps what stands alone
+        assert {6, None} <= {r["doc_id"] for r in got.collect()}
+    assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_odd_rows_are_packed_whole(spark):
+    docs = odd_documents(spark)
+    got = packing.pack_texts(spark, docs, "").toPandas()
+    assert (got["piece"] == 0).sum() == docs.count() and got["length"].max() == 2048
+    assert got.groupby("sequence_id")["length"].sum().max() <= 2048
+
+
+def test_vectors_without_rows_or_partners(spark):
+    kind = "vec_id long, embedding array<double>, label int, key string"
+    assert lattice.link_vectors(spark.createDataFrame([], kind)).count() == 0
+    rows = [(1, [1.0, 0.0], 1, "a"), (1, [1.0, 0.0], 1, "a"), (2, [0.0, 1.0], 1, None), (3, [1.0, 0.0], 2, "a"), (None, None, None, None)]
+    got = lattice.link_vectors(spark.createDataFrame(rows, kind)).collect()
+    assert sorted((r["vec_id"] or 0, r["n_links"]) for r in got) == [(0, 0), (1, 1), (1, 1), (2, 0), (3, 0)]
+
+
 def test_pipeline_runs_end_to_end(spark):
     got = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert got.count() > 0 and {"doc_id", "sequence_id", "offset", "ids"} <= set(got.columns)
