@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from conftest_shared import normalized_rows, table_dir
 from textcrate.operators import models as MD
-from textcrate.plans import ablation, cast, exchange, genre, models, splitfiles, vectors
+from textcrate.operators import sketches
+from textcrate.plans import ablation, cast, exchange, genre, masking, models, splitfiles, vectors
 from textcrate.sources.tables import SCHEMAS
 
 
@@ -113,3 +114,26 @@ def test_sweep_and_final_runs(spark, monkeypatch, tmp_path):
     assert np.allclose(right / totals, cells.groupby("run_id")["accuracy"].first())
     monkeypatch.setattr(MD, "fit_rounds", functools.partial(pytest.fail, "a finished cell was fitted again"))
     assert models.genre_lstm_sweep(spark, base, out_dir=str(tmp_path / "sweep")).count() == len(want)
+
+
+def test_masking_experiment_tests_the_same_chunks_in_both_versions(spark, monkeypatch, tmp_path):
+    base, out = table_dir("sf0.001"), str(tmp_path / "out")
+    got = masking.cast_masking_experiment(spark, base, runs=2, out_dir=out).toPandas()
+    chunks = cast.cast_dataset(spark, base).where("split = 'test'").groupBy("label_id", "entity").count().collect()
+    want = {(m, r, *c) for m in (False, True) for r in (1, 2) for c in map(tuple, chunks)}
+    assert set(got[["masked", "run_id", "label_id", "entity", "n"]].itertuples(index=False, name=None)) == want
+    for _, own in got.groupby(["masked", "run_id"]):
+        assert (own["correct"] <= own["n"]).all() and np.allclose(own["accuracy"], own["correct"].sum() / own["n"].sum())
+    text = spark.read.parquet(f"{out}/masked")
+    assert text.where(F.contains("text", F.col("entity"))).count() == 0
+    assert spark.read.parquet(f"{out}/run_accuracy").count() == 4
+
+
+def test_frequent_items_stay_within_the_allowed_error(spark):
+    items = spark.range(60_000, numPartitions=7).select(
+        F.when(F.col("id") % 3 == 0, F.concat(F.lit("hot"), F.col("id") % 30)).otherwise(F.concat(F.lit("rare"), "id")).alias("w"))
+    got = {r["w"]: r["n"] for r in sketches.heavy_hitters(items.unionByName(items.limit(5).select(F.lit(None).alias("w"))), "w", 10).collect()}
+    exact = {f"hot{k}": 2000 for k in range(0, 30, 3)}
+    assert len(got) <= 20 and set(exact) <= set(got)
+    assert all(abs(n - exact.get(w, 1)) <= 0.001 * 60_000 for w, n in got.items())
+    assert sketches.heavy_hitters(items.limit(0), "w", 10).count() == 0

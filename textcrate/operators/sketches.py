@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_hitters(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Up to ``2k`` most frequent values of ``col`` with their counts.
-
-    Counting is the JVM hash aggregate in partial-plus-final form: each task
-    keeps one counter per distinct value it has seen and spills when memory
-    runs short, and only per-task partial counts cross the shuffle. The
-    final selection is a distributed top-k, so no task or driver ever holds
-    more than ``2k`` rows. The counts are exact, which is within any error
-    allowance of an estimate.
-    """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.desc("n"), F.col(col)).limit(2 * k)
+#: Values that a frequent-item sketch tracks; estimates are off by at most 0.03% of all rows.
+TRACKED = 10_000
+
+
+def heavy_hitters(df: DataFrame, col: str, k: int, tracked: int = TRACKED) -> DataFrame:
+    """Up to ``2k`` most frequent values of ``col`` with estimated counts ``n``.
+
+    Each task keeps one frequent-item sketch of at most ``tracked`` values.
+    The sketches are merged in 64 groups first, so that no task merges those
+    of all others. Counts are exact while fewer than ``tracked`` values occur."""
+    if 2 * k > tracked:
+        raise ValueError(f"2 * k must not exceed the {tracked} tracked values")
+    items = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_item"))
+    parts = items.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(64))).groupBy("_part").agg(
+        F.expr(f"approx_top_k_accumulate(_item, {tracked})").alias("_sketch"))
+    # Grouping by a constant gives no row, instead of an error, where there is no sketch to merge.
+    merged = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"))
+    found = merged.select(F.expr(f"inline(approx_top_k_estimate(_sketch, {2 * k}))"))
+    return found.select(F.col("item").alias(col), F.col("count").alias("n"))
 
 
 def approx_distinct(df: DataFrame, by: Sequence[str], col: str, lg_config_k: int = 16,
