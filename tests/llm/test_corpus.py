@@ -121,6 +121,14 @@ def test_mix_reaches_its_shares(spark):
     assert mixing.sample_mix(spark, docs.limit(0), "").count() == 0
 
 
+def test_a_stray_source_does_not_shrink_the_mix(spark):
+    docs = documents(spark, [(i, "plain words here " * 50) for i in range(300)])
+    stray = documents(spark, [(900, "alone")]).replace("s0", None, subset="source")
+    got = mixing.with_probability(docs.union(stray), mixing.POWERS).toPandas()
+    kept = (got["tokens"] * got["probability"]).sum() / got["tokens"].sum()
+    assert kept > 0.49 and got.set_index("doc_id")["probability"][900] > 0.99
+
+
 def test_chat_keeps_maximal_conversations(spark):
     # The turns are made up for this test.
     logs = {1: ["hi", "hello", "bye"], 2: ["hi", "hello"], 3: ["hi", "hello", "bye"], 4: ["hi", "other"], 5: ["hello"], 6: [None]}

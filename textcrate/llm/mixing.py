@@ -2,7 +2,9 @@
 
 Iterative proportional fitting scales the token weights of the (source,
 language, topic) cells to one marginal after the other until all hold. The
-ratio of fitted to original weight becomes a sampling probability.
+weights add up to a budget, and no cell gives more tokens than it has, so a
+tiny cell is kept whole and does not decide how much of the others stays. The
+ratio of fitted to original weight is a sampling probability.
 """
 
 from __future__ import annotations
@@ -38,48 +40,74 @@ def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     return with_scalars(totals, everything).select("value", (F.col("aim") / F.col("all")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, max_rounds: int = 25) -> DataFrame:
-    """``cells`` (the dimensions, ``tokens``) with ``weight``, scaled so that each
-    dimension's weights have its target shares (value, share, summing to 1).
+def attainable(cells: DataFrame, dimension: str, target: DataFrame, budget: float) -> DataFrame:
+    """Tokens (value, aim) that each value of ``dimension`` is to give to
+    ``budget`` by its target (value, share). Values that have fewer give all,
+    and the others make up for them in proportion to their shares."""
+    own = cells.groupBy(F.col(dimension).alias("_own")).agg(F.sum("tokens").alias("has"))
+    both = materialize(own.join(target, F.col("_own").eqNullSafe(F.col("value")), "left")
+                       .select(F.col("_own").alias("value"), "has", F.coalesce("share", F.lit(0.0)).alias("share")))
+    level, higher = 0.0, budget
+    while higher > level * (1 + 1e-9):
+        level = higher
+        whole = F.col("share") * level >= F.col("has")
+        given, left = both.agg(F.sum(F.when(whole, F.col("has"))), F.sum(F.when(~whole, F.col("share")))).first()
+        higher = (budget - (given or 0)) / left if left else level
+    return both.select("value", F.least("has", F.col("share") * level).alias("aim"))
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float = 1e-3,
+         max_rounds: int = 25) -> DataFrame:
+    """``cells`` (the dimensions, ``tokens``) with the sampling ``probability``
+    that keeps a share ``keep`` of all tokens and gives each dimension's values
+    their target shares (value, share) of it, as far as they have the tokens.
 
     Cells and targets may be of any number. Each round scales to every
     dimension in turn; rounds end when the shares before scaling are within
-    ``tolerance`` of the targets. Values without a target, and cells without
-    tokens, get no weight."""
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    ``tolerance`` of the targets. Values without a target get probability 0."""
+    budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    aims = {name: attainable(cells, name, target, budget) for name, target in targets.items()}
+    probability = F.least("ratio", F.lit(1.0))
+    fitted = cells.withColumn("ratio", F.lit(keep))
     for _ in range(max_rounds):
         errors = []
-        for name, target in targets.items():
-            own = fitted.groupBy(name).agg(F.sum("weight").alias("_sum"))
-            aim = target.select(F.col("value").alias("_value"), F.col("share").alias("_share"))
-            scale = own.join(aim, F.col(name).eqNullSafe(F.col("_value")), "left").select(
-                F.col(name).alias("_name"), F.coalesce(F.col("_share") / F.nullif("_sum", F.lit(0.0)), F.lit(0.0)).alias("_scale"),
-                F.abs(F.col("_sum") - F.coalesce("_share", F.lit(0.0))).alias(f"_off_{name}"))
+        for name, aim in aims.items():
+            own = fitted.groupBy(name).agg(F.sum(F.col("tokens") * probability).alias("_sum"))
+            scale = own.join(aim, F.col(name).eqNullSafe(F.col("value"))).select(
+                F.col(name).alias("_name"), F.coalesce(F.col("aim") / F.nullif("_sum", F.lit(0.0)), F.lit(1.0)).alias("_scale"),
+                F.abs(F.col("_sum") - F.col("aim")).alias(f"_off_{name}"))
             fitted = (fitted.join(scale, F.col(name).eqNullSafe(F.col("_name")))
-                      .withColumn("weight", F.col("weight") * F.col("_scale")).drop("_name", "_scale"))
+                      .withColumn("ratio", F.col("ratio") * F.col("_scale")).drop("_name", "_scale"))
             errors.append(f"_off_{name}")
         fitted = materialize(fitted)
         off = fitted.agg(F.max(F.greatest(*errors))).first()[0]
         fitted = fitted.drop(*errors)
-        if off is None or off <= tolerance:
+        if off is None or off <= tolerance * budget:
             break
-    return fitted
+    return fitted.withColumn("probability", probability).drop("ratio")
 
 
-def with_probability(docs: DataFrame, powers: dict[str, float], tokens: Column | None = None) -> DataFrame:
+#: Share of all tokens that a mix keeps at least.
+KEEP = 0.5
+
+
+def with_probability(docs: DataFrame, powers: dict[str, float], tokens: Column | None = None,
+                     keep: float = KEEP) -> DataFrame:
     """``docs`` (text, source, lang) with ``topic``, ``tokens`` and the sampling
     ``probability`` that gives its cell the fitted share of tokens.
 
-    ``powers`` tempers the target shares of each dimension. Probabilities are
-    as large as the shares allow: the most wanted cell is kept whole. Null
-    sources and languages are values like any other. Texts without tokens do
-    not change a share; their probability is that of their cell, or 1."""
+    ``powers`` tempers the target shares of each dimension. The sample is to
+    hold a share ``keep`` of all tokens. Cells too small for their share are
+    kept whole; where there are none, all probabilities grow until the most
+    wanted cell is whole. Null sources and languages are values like any other.
+    Texts without tokens do not change a share; their probability is that of
+    their cell, or 1."""
     tokens = tokens if tokens is not None else F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / 4)
     sized = docs.withColumn("topic", topic_of("text")).withColumn("tokens", tokens.cast("long"))
     cells = materialize(sized.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    fitted = rake(cells, {d: tempered(cells, d, p) for d, p in powers.items()})
-    ratio = fitted.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS],
-                          (F.col("weight") / F.nullif("tokens", F.lit(0))).alias("_ratio"))
+    fitted = rake(cells, {d: tempered(cells, d, p) for d, p in powers.items()}, keep)
+    ratio = fitted.where("tokens > 0").select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS],
+                                              F.col("probability").alias("_ratio"))
     most = ratio.agg(F.max("_ratio")).first()[0] or 1.0
     same = reduce(Column.__and__, [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS])
     return (sized.join(ratio, same, "left")
