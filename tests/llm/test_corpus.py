@@ -129,6 +129,16 @@ def test_a_stray_source_does_not_shrink_the_mix(spark):
     assert kept > 0.49 and got.set_index("doc_id")["probability"][900] > 0.99
 
 
+def test_sources_of_one_language_leave_the_others_whole(spark):
+    cells = [("web", "en", 900), ("a", "de", 100), ("b", "de", 100), ("c", "de", 100), ("wiki", "en", 50), ("wiki", "de", 50)]
+    docs = spark.createDataFrame([(i, "word" * n, lang, source) for i, (source, lang, n) in enumerate(cells)],
+                                 "doc_id long, text string, lang string, source string")
+    got = mixing.with_probability(docs, mixing.POWERS).orderBy("doc_id").toPandas()
+    web, *_, wiki_en, wiki_de = got["probability"]
+    assert wiki_en > wiki_de > 0.3 and web > 0.3
+    assert abs((got["tokens"] * got["probability"]).sum() / got["tokens"].sum() - mixing.KEEP) < 0.01
+
+
 def test_chat_keeps_maximal_conversations(spark):
     # The turns are made up for this test.
     logs = {1: ["hi", "hello", "bye"], 2: ["hi", "hello"], 3: ["hi", "hello", "bye"], 4: ["hi", "other"], 5: ["hello"], 6: [None]}

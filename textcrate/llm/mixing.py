@@ -57,35 +57,55 @@ def attainable(cells: DataFrame, dimension: str, target: DataFrame, budget: floa
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float = 1e-3,
-         max_rounds: int = 25) -> DataFrame:
+         max_rounds: int = 40) -> DataFrame:
     """``cells`` (the dimensions, ``tokens``) with the sampling ``probability``
     that keeps a share ``keep`` of all tokens and gives each dimension's values
     their target shares (value, share) of it, as far as they have the tokens.
 
     Cells and targets may be of any number. Each round scales to every
     dimension in turn; rounds end when the shares before scaling are within
-    ``tolerance`` of the targets. Values without a target get probability 0."""
+    ``tolerance`` of the targets. Targets of several dimensions can contradict
+    each other, as when some sources have one language only. Then the errors
+    stop shrinking, and from there on a value's factor is held back the more,
+    the further it is from 1 (a power GIVE of it), which settles between the
+    targets and the cells' own shares. No probability is below LEAST times
+    ``keep``."""
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     aims = {name: attainable(cells, name, target, budget) for name, target in targets.items()}
-    probability = F.least("ratio", F.lit(1.0))
-    fitted = cells.withColumn("ratio", F.lit(keep))
+    level, power, last = keep, 1.0, float("inf")
+
+    def probability() -> Column:
+        ratio = reduce(Column.__mul__, [F.col(f"_by_{name}") for name in aims], F.lit(level))
+        return F.least(F.greatest(ratio, F.lit(LEAST * keep)), F.lit(1.0))
+
+    fitted = cells.select("*", *[F.lit(1.0).alias(f"_by_{name}") for name in aims])
     for _ in range(max_rounds):
-        errors = []
+        fitted = fitted.withColumn("_was", probability())
         for name, aim in aims.items():
-            own = fitted.groupBy(name).agg(F.sum(F.col("tokens") * probability).alias("_sum"))
+            own = fitted.groupBy(name).agg(F.sum(F.col("tokens") * probability()).alias("_sum"), F.max(f"_by_{name}").alias("_by"))
+            factor = F.pow(F.col("_by") * F.col("aim") / F.nullif("_sum", F.lit(0.0)), F.lit(power))
             scale = own.join(aim, F.col(name).eqNullSafe(F.col("value"))).select(
-                F.col(name).alias("_name"), F.coalesce(F.col("aim") / F.nullif("_sum", F.lit(0.0)), F.lit(1.0)).alias("_scale"),
+                F.col(name).alias("_name"), F.coalesce(factor, F.lit(1.0)).alias(f"_by_{name}"),
                 F.abs(F.col("_sum") - F.col("aim")).alias(f"_off_{name}"))
-            fitted = (fitted.join(scale, F.col(name).eqNullSafe(F.col("_name")))
-                      .withColumn("ratio", F.col("ratio") * F.col("_scale")).drop("_name", "_scale"))
-            errors.append(f"_off_{name}")
+            fitted = fitted.drop(f"_by_{name}").join(scale, F.col(name).eqNullSafe(F.col("_name"))).drop("_name")
         fitted = materialize(fitted)
-        off = fitted.agg(F.max(F.greatest(*errors))).first()[0]
-        fitted = fitted.drop(*errors)
-        if off is None or off <= tolerance * budget:
+        off, moved, given = fitted.agg(F.max(F.greatest(*[f"_off_{name}" for name in aims])), F.max(F.abs(probability() - F.col("_was"))),
+                                       F.sum(F.col("tokens") * probability())).first()
+        fitted = fitted.drop("_was", *[f"_off_{name}" for name in aims])
+        if not given or off <= tolerance * budget or (power < 1 and moved <= 5 * tolerance):
             break
-    return fitted.withColumn("probability", probability).drop("ratio")
+        level *= budget / given
+        if off > 0.9 * last:
+            power = GIVE
+        last = off
+    return fitted.withColumn("probability", probability()).select(*cells.columns, "probability")
+
+
+#: Power of a value's factor where targets contradict each other: 1 insists on the targets, 0 ignores them.
+GIVE = 0.8
 
+#: Smallest sampling probability of a cell, as a share of that of an even sample.
+LEAST = 0.1
 
 #: Share of all tokens that a mix keeps at least.
 KEEP = 0.5
