@@ -33,6 +33,11 @@ def test_nothing_learned_means_no_language(spark):
     assert langid.keep_identified(spark, empty, "").count() == 0
 
 
+def test_unlabelled_texts_stay(spark):
+    docs = spark.createDataFrame([(1, ENGLISH, None, ""), (2, GERMAN, None, ""), (3, None, None, ""), (4, "12 !", None, "")], DOCS)
+    assert sorted(r["doc_id"] for r in langid.keep_identified(spark, docs, "").collect()) == [1, 2]
+
+
 def test_additive_model_learns_single_and_joint_effects():
     random = np.random.default_rng(0)
     x = random.random((4000, 4))

@@ -88,9 +88,9 @@ def language_of(profiles: DataFrame, size: int = PROFILE):
 
     ``profiles`` holds at most ``size`` rows per language, so it is sent to
     every task. ``score`` is the lead over the second nearest language as a
-    share of its distance, 0 to 1. A text that is null or has no letter, and
-    any text when nothing was learned, gets ``und`` and 0. Equal distances go
-    to the alphabetically first language.
+    share of its distance, 0 to 1. A text that is null or has no letter gets
+    ``und`` and 0; any other text gets null and 0 when nothing was learned.
+    Equal distances go to the alphabetically first language.
     """
     rows = profiles.collect()
     langs = sorted({r["lang"] for r in rows})
@@ -105,9 +105,12 @@ def language_of(profiles: DataFrame, size: int = PROFILE):
     def nearest(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
-            if not langs or text is None or not any(map(str.isalpha, text)):
+            if text is None or not any(map(str.isalpha, text)):
                 out.append((UNKNOWN, 0.0))
                 continue
+            if not langs:
+                out.append((None, 0.0))
+                continue
             own = column[top_grams(text, size)]
             known = ranks[:, own]
             apart = np.where(known < 0, size, np.abs(known - np.arange(len(own)))).sum(axis=1)
@@ -121,9 +124,10 @@ def language_of(profiles: DataFrame, size: int = PROFILE):
 
 def identify(docs: DataFrame, profiles: DataFrame, size: int = PROFILE) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` of its ``text`` (columns of
-    these names are replaced); see :func:`language_of`."""
+    these names are replaced); see :func:`language_of`. Without profiles, every
+    text is ``und``."""
     return (docs.withColumn("_found", language_of(profiles, size)("text"))
-            .withColumn("lang_pred", F.col("_found.lang")).withColumn("score", F.col("_found.score"))
+            .withColumn("lang_pred", F.coalesce("_found.lang", F.lit(UNKNOWN))).withColumn("score", F.col("_found.score"))
             .drop("_found"))
 
 
@@ -139,6 +143,7 @@ def predict_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """``docs`` without the documents that have no language: null texts and
-    texts without a letter. Profiles come from the documents' own labels."""
+    texts without a letter. Profiles come from the documents' own labels; without
+    any label, the other texts stay all the same."""
     found = language_of(learn_profiles(docs))("text")
-    return docs.withColumn("_found", found).where(F.col("_found.lang") != UNKNOWN).select(*docs.columns)
+    return docs.withColumn("_found", found).where(~F.col("_found.lang").eqNullSafe(UNKNOWN)).select(*docs.columns)
