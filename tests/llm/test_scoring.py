@@ -74,6 +74,20 @@ def test_licence_places_and_notices(spark):
     assert got[3]["n_words"] == 0
 
 
+@pytest.mark.parametrize("label, name", [
+    ("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nc", "Attribution-NonCommercial"),
+    ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs")])
+def test_creative_commons_conditions_are_told_apart(label, name):
+    automaton = licenses.LicenceAutomaton(licenses.PHRASES, licenses.NOTICES)
+    long = f"This work is licensed under a Creative Commons {name} %s License."
+    short = f"Licensed under CC {label[3:].upper()} %s."
+    for text in (long % "4.0 International", long % "3.0 Unported", short % "4.0", short % "3.0"):
+        assert {s[0] for s in automaton.scan(licenses.words(text))[1]} == {label}
+    both = automaton.scan(licenses.words(f"Licensed under CC BY 4.0. {short % '4.0'}"))[1]
+    assert {s[0] for s in both} == {"cc-by", label}
+
+
 def test_automaton_finds_what_a_plain_search_finds():
     random = np.random.default_rng(3)
     phrases = {"a b": "x", "b a b": "y", "c": "z"}

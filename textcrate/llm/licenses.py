@@ -3,12 +3,14 @@
 One generalised suffix automaton holds the words of all notices and short
 phrases. Streaming a text through it gives, at every word, the longest match
 that ends there. Long matches with the same notice are chained into spans, and
-a span that covers enough of a notice reports its licence.
+a span that covers enough of a notice reports its licence, unless another
+notice matches the same words and more.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,23 @@ from textcrate.llm.common import load, words
 #: Phrases that name a licence wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Creative Commons conditions, and how notices spell them.
+CONDITIONS = {"nc": ("NonCommercial", "Non Commercial"), "sa": ("ShareAlike", "Share Alike"),
+              "nd": ("NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs")}
+
+
+def creative_commons() -> list[tuple[str, str]]:
+    """Long and short notices of every Creative Commons attribution licence."""
+    notices = []
+    for conditions in ((), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        code = "-".join(("by", *conditions))
+        notices.append((f"cc-{code}", f"Licensed under CC {code.upper()} 4.0"))
+        for spelt in product(*[CONDITIONS[c] for c in conditions]):
+            notices.append((f"cc-{code}", f"This work is licensed under a Creative Commons {'-'.join(('Attribution', *spelt))} "
+                                          "4.0 International License"))
+    return notices
+
+
 #: Public licence notices and the licences that they state.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -32,10 +51,7 @@ NOTICES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    *creative_commons(),
 ]
 
 
@@ -113,7 +129,10 @@ class LicenceAutomaton:
         (label, first word, last word, share of the notice that matched).
 
         Matches of ``least`` words or more with one notice are chained across
-        at most ``gap`` other words; a chain counts from a share of ``cover``."""
+        at most ``gap`` other words; a chain counts from a share of ``cover``.
+        A chain gives way to one of another licence whose longest match holds
+        its own longest match and is longer, or is the same and covers more of
+        its notice."""
         places, matches = [], []
         state = length = 0
         before = -2
@@ -145,11 +164,24 @@ class LicenceAutomaton:
                 if own and first - own[-1][1] <= gap + 1 and own[-1][2] < len(self.texts[k][1]):
                     own[-1][2] += last - max(first - 1, own[-1][1])
                     own[-1][1] = last
+                    own[-1][3] = max(own[-1][3], (first, last), key=lambda m: m[1] - m[0])
                 else:
-                    own.append([first, last, last - first + 1])
-        spans = [(self.texts[k][0], first, last, min(1.0, n / len(self.texts[k][1])))
-                 for k, own in chains.items() for first, last, n in own]
-        return sorted(s for s in spans if s[3] >= cover)
+                    own.append([first, last, last - first + 1, (first, last)])
+        spans = [((self.texts[k][0], first, last, min(1.0, n / len(self.texts[k][1]))), longest)
+                 for k, own in chains.items() for first, last, n, longest in own]
+        return self._strongest([s for s in spans if s[0][3] >= cover])
+
+    @staticmethod
+    def _strongest(spans: list[tuple[tuple[str, int, int, float], tuple[int, int]]]) -> list[tuple[str, int, int, float]]:
+        """The spans, each given with its longest match, that no other licence explains better."""
+        kept, best = [], []
+        # By start, longest first: a match is held by an earlier one if that ends no sooner.
+        for span, (first, last) in sorted(spans, key=lambda s: (s[1][0], -s[1][1], -s[0][3])):
+            rivals = [b for b in best if b[1] >= last]
+            if not any(label != span[0] and ((start, end) != (first, last) or share > span[3]) for start, end, label, share in rivals):
+                kept.append(span)
+            best = [b for b in best if b[1] >= first] + [(first, last, span[0], span[3])]
+        return sorted(set(kept))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
