@@ -13,58 +13,63 @@ the kept ones are merged in the same way, and only then ranked.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textcrate.llm.common import load
 from textcrate.session import materialize
 
-#: A term: a run of ASCII letters and bytes of non-ASCII characters.
-TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 UNIT = 1_000_000_000
 
-#: Counts that a task holds before it passes them on; terms and sources compared at once.
-HELD, TERMS, SOURCES = 300_000, 2048, 256
+#: Terms and sources compared at once.
+TERMS, SOURCES = 2048, 256
 
+#: Bytes of terms, which are runs of ASCII letters and non-ASCII characters, with A-Z lower-cased; 0 for all others.
+LOWERED = np.array([b if chr(b).islower() or b > 127 else b + 32 if chr(b).isupper() else 0 for b in range(256)], np.uint8)
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences ``n`` and documents ``docs`` per language, source and term."""
-    found: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
-    def flush() -> Iterator[pd.DataFrame]:
-        for (lang, source), (n, docs) in found.items():
-            if n:
-                yield pd.DataFrame({"lang": lang, "source": source, "term": [t.decode("utf-8", "replace") for t in n],
-                                    "n": list(n.values()), "docs": [docs[t] for t in n]})
-        found.clear()
-
-    held = 0
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences ``n`` and documents ``docs`` of every language, source and
+    term in each batch of documents (lang, source, text)."""
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-            terms = TERM.findall(text.encode("utf-8", "replace").lower())
-            n, docs = found[lang, source]
-            held -= len(n)
-            n.update(terms)
-            docs.update(set(terms))
-            held += len(n)
-            if held > HELD:
-                yield from flush()
-                held = 0
-    yield from flush()
+        lang, source = (batch[c].dictionary_encode() for c in ("lang", "source"))
+        text = pc.binary_join_element_wise(batch["text"].cast(pa.large_string()), *(pa.scalar(x, pa.large_string()) for x in ("", "\n")))
+        ends = np.frombuffer(text.buffers()[1], np.int64)[1:]
+        raw = LOWERED[np.frombuffer(text.buffers()[2], np.uint8)[:ends[-1]]] if len(ends) else np.empty(0, np.uint8)
+        edges = np.flatnonzero(np.diff(raw > 0, prepend=False))
+        starts, stops = edges[::2], edges[1::2]
+        if not len(starts):
+            continue
+        offsets = np.concatenate(([0], np.cumsum(stops - starts)))
+        terms = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw[raw > 0])])
+        terms = terms.dictionary_encode()
+        doc = np.searchsorted(ends, starts, side="right")
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        size = len(terms.dictionary)
+        held, times = np.unique((group[doc] * size + terms.indices.to_numpy()) * len(ends) + doc, return_counts=True)
+        cells, first = np.unique(held // len(ends), return_index=True)
+        group = cells // size
+        yield pa.RecordBatch.from_arrays(
+            [lang.dictionary.take(pa.array(group // len(source.dictionary))),
+             source.dictionary.take(pa.array(group % len(source.dictionary))),
+             terms.dictionary.take(pa.array(cells % size)).cast(pa.string()),
+             pa.array(np.add.reduceat(times, first)), pa.array(np.diff(first, append=len(held)))],
+            ["lang", "source", "term", "n", "docs"])
 
 
 def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """lang, source, term, ``n`` and ``lang_n`` (occurrences in the source and in
     the language) of terms in at least ``min_docs`` documents of the language.
-    ``head`` marks one row of each term and language."""
-    counted = docs.mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long")
-    counts = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    ``head`` marks one row of each term and language. Tasks count before they
+    shuffle, so a frequent term comes once per batch and source."""
+    counted = docs.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
+    counts = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     term = Window.partitionBy("lang", "term")
     return (counts.withColumns({"lang_n": F.sum("n").over(term), "_docs": F.sum("docs").over(term),
                                 "head": F.col("source") == F.min("source").over(term)})
