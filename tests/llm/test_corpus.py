@@ -57,14 +57,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(201)} | {500: 500, 501: 500}
 
 
-def test_near_vectors_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("blocks", [2, 3])
+def test_near_vectors_match_brute_force(spark, monkeypatch, blocks):
     monkeypatch.setattr(links, "BLOCK_ITEMS", 7)  # several blocks, so that pairs across blocks count too
     rng = np.random.default_rng(2)
     x = rng.standard_normal((8, 16)).repeat(12, axis=0) + 0.25 * rng.standard_normal((96, 16))
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(x)]
     odd = [(200, None, 1), (201, [0.0] * 16, 1), (202, [float("nan")] * 16, 1), (203, [None] * 16, 1), (204, x[0].tolist(), None), (205, [], 0)]
     got = {r["vec_id"]: r for r in lattice.link_vectors(
-        spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
+        spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int"), blocks=blocks).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.93) & (np.arange(96)[:, None] % 2 == np.arange(96) % 2)
     found = sum(got[i]["n_links"] for i in range(96))
@@ -72,6 +73,22 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(200, 206))
 
 
+def test_chance_meetings_are_compared_bucket_by_bucket(spark):
+    # A chain of buckets with two items each, which only chance holds together; 0 and 3, 3 and 6, ... are similar.
+    items = [(f"{i:04d}", 1, [i, i + 1, 7000 + i - i % 6], i) for i in range(600)]
+    items = spark.createDataFrame(items, "key string, size int, buckets array<long>, row_key long")
+    units = links.candidate_units(items).collect()
+    assert len(units) == 600 and max(len(r["units"]) for r in units) == 3
+
+    def similar(a, b):
+        x, y = (np.array([int(v) for v in side]) for side in (a, b))
+        return np.abs(x[:, None] - y) == 3
+
+    found = links.link_classes(items, lambda c: c.selectExpr("key", "cast(key as binary) as payload"), similar).collect()
+    assert {r["key"]: (r["links"], r["component"]) for r in found} == {
+        f"{i:04d}": (1, f"{i - i % 6 + i % 3:04d}") for i in range(600)}
+
+
 def test_tokens_equal_the_tokenizer_library():
     with open(packing.default_tokenizer(), encoding="utf-8") as file:
         coder = WordTokenizer(file.read())

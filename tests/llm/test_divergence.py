@@ -50,6 +50,7 @@ def made_up_rows(size: int = 400) -> list[tuple]:
 def test_audit_matches_plain_counting(spark, monkeypatch):
     monkeypatch.setattr(divergence, "TERMS", 8)
     monkeypatch.setattr(divergence, "SOURCES", 2)
+    monkeypatch.setattr(divergence, "HELD", 30)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, source string, n int").repartition(7)
     for min_docs, top in ((10, 10), (1, 3)):

@@ -27,8 +27,8 @@ from textcrate.session import materialize
 
 UNIT = 1_000_000_000
 
-#: Terms and sources compared at once.
-TERMS, SOURCES = 2048, 256
+#: Terms and sources compared at once; rows gathered before their skyband is taken.
+TERMS, SOURCES, HELD = 2048, 256, 200_000
 
 #: Bytes of terms, which are runs of ASCII letters and non-ASCII characters, with A-Z lower-cased; 0 for all others.
 LOWERED = np.array([b if chr(b).islower() or b > 127 else b + 32 if chr(b).isupper() else 0 for b in range(256)], np.uint8)
@@ -99,14 +99,23 @@ def skyband(more: np.ndarray, less: np.ndarray, order: np.ndarray, k: int, block
 def distinct_terms(terms: DataFrame, k: int) -> DataFrame:
     """The rows of ``terms`` (lang, source, term, n, lang_n) in the skyband of
     their source: first of each partition, then of each source as a whole."""
+    def band(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(parts, ignore_index=True)
+        order = pd.Series(np.argsort(np.argsort([t.encode("utf-8", "replace") for t in rows["term"]])))
+        own = [at[skyband(*(c.to_numpy()[at] for c in (rows["n"], rows["lang_n"], order)), k)]
+               for at in rows.groupby(["lang", "source"]).indices.values()]
+        return rows.iloc[np.concatenate(own)]
+
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands: dict[tuple[str, str], pd.DataFrame] = {}
+        held, size, most = [], 0, HELD
         for batch in batches:
-            for key, rows in batch.astype({c: object for c in ("lang", "source", "term")}).groupby(["lang", "source"]):
-                rows = pd.concat((bands[key], rows)) if key in bands else rows
-                order = np.argsort(np.argsort([t.encode("utf-8", "replace") for t in rows["term"]]))
-                bands[key] = rows.iloc[skyband(rows["n"].to_numpy(), rows["lang_n"].to_numpy(), order, k)]
-        yield from bands.values()
+            held.append(batch.astype({c: object for c in ("lang", "source", "term")}))
+            size += len(batch)
+            if size > most:
+                held = [band(held)]
+                size, most = len(held[0]), len(held[0]) + HELD
+        if size:
+            yield band(held)
 
     return terms.mapInPandas(keep, terms.schema).repartition("lang", "source").mapInPandas(keep, terms.schema)
 

@@ -24,6 +24,8 @@ from textcrate.session import materialize
 
 #: Width of a lattice cell against the projected coordinates of unit vectors.
 SCALE = 1.6
+#: Lattice points that name a cell. Two suit up to some ten million vectors of a label.
+BLOCKS = 2
 
 
 def e8_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,13 +76,12 @@ def tables_for(width: int, blocks: int, cosine: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(max(1e-9, 1 - min(met, 0.999)))))
 
 
-def hashed_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.99) -> DataFrame:
+def hashed_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.99, blocks: int = BLOCKS) -> DataFrame:
     """``vectors`` (vec_id, embedding, label) as items for linking: row_key, a
     ``key`` for equal (label, vector) pairs, ``payload`` (the unit vector in
     double precision), its ``size`` and ``buckets``. Null, zero and non-finite
-    vectors, and vectors without a label, get a null key and no bucket. Blocks
-    grow with the logarithm of the table, so that cells stay small."""
-    blocks = max(2, round(math.log10(max(1, vectors.count())) / 2.5))
+    vectors, and vectors without a label, get a null key and no bucket. More
+    ``blocks`` make smaller cells, with fewer chance meetings, and more tables."""
     tables: dict[int, int] = {r[0]: 0 for r in vectors.select(F.size("embedding")).distinct().collect() if (r[0] or 0) > 0}
     for width in tables:
         tables[width] = tables_for(width, blocks, cosine, recall)
@@ -112,12 +113,12 @@ def hashed_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.9
             .withColumn("row_key", F.xxhash64("vec_id", "key")))
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.93, blocks: int = BLOCKS) -> DataFrame:
     """Links between vectors of one label with a cosine of at least ``cosine``:
     vec_id, ``n_links``, ``component_id`` and ``first`` for each row of
     ``vectors`` (vec_id, embedding, label); see :func:`hashed_vectors` for rows
     that link with nothing."""
-    items = materialize(hashed_vectors(vectors, cosine))
+    items = materialize(hashed_vectors(vectors, cosine, blocks=blocks))
 
     def near(a: list[bytes], b: list[bytes]) -> np.ndarray:
         one, two = (np.frombuffer(b"".join(x), np.float64).reshape(len(x), -1) for x in (a, b))

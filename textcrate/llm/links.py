@@ -1,10 +1,11 @@
 """Links between similar items, without a row for every pair.
 
-Items that share a bucket are candidates. Chains of candidates form groups, and
-each group is compared in blocks of bounded size, one task at a time: a group
-of any size takes many tasks but no large one. A comparison returns one row per
-item (how many others it links to, and one item that it is connected with), so
-rows grow with the items, not with the pairs.
+Items that share a bucket are candidates, and every two candidates are compared
+once. That happens in blocks of bounded size, one at a time: a group of any size
+takes many tasks but no large one. A comparison returns one row per item (how
+many others it links to, and one item that it is connected with), so rows grow
+with the items, not with the pairs. Only links that were found join items into
+components.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textcrate.session import materialize
@@ -49,14 +50,45 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         stars.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
 
 
-def candidate_groups(items: DataFrame) -> DataFrame:
-    """(node, component) of the items (key, buckets) that share a bucket with
-    another key; a node is a 64-bit hash of a key. Buckets are first reduced to
-    their smallest and largest node, which map tasks do before any shuffle."""
-    spread = items.select(F.xxhash64("key").alias("node"), F.explode("buckets").alias("bucket"))
-    crowded = materialize(spread.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-                          .where("least < most").select("bucket", "least"))
-    return connected_components(spread.join(crowded, "bucket").select(F.col("node").alias("a"), F.col("least").alias("b")))
+def candidate_units(items: DataFrame) -> DataFrame:
+    """Where to compare the items (key, buckets) that share a bucket with another
+    key: ``node``, a 64-bit hash of the key, and ``units``, sorted hashes.
+
+    Chains of shared buckets form groups. A group whose items mostly share
+    several buckets is one unit. In a group that only chance meetings hold
+    together, each bucket is a unit, as that takes fewer comparisons."""
+    spread = items.select(F.xxhash64("key").alias("node"), F.explode("buckets").alias("bucket")).distinct()
+    own = Window.partitionBy("bucket")
+    met = materialize(spread.withColumns({"least": F.min("node").over(own), "most": F.max("node").over(own),
+                                          "n": F.count(F.lit(1)).over(own)}).where("least < most").drop("most"))
+    groups = materialize(connected_components(met.select(F.col("node").alias("a"), F.col("least").alias("b"))))
+    by_bucket = (met.where("node = least").join(groups, "node").groupBy("component")
+                 .agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs")))
+    loose = (groups.groupBy("component").agg(F.count(F.lit(1)).cast("double").alias("n")).join(by_bucket, "component")
+             .where("pairs < n * n").select("component"))
+    loose = materialize(groups.join(loose, "component", "left_semi"))
+    apart = met.join(loose, "node").groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("units"))
+    whole = groups.join(loose, "node", "left_anti").select("node", F.array("component").alias("units"))
+    return apart.unionByName(whole)
+
+
+def overlap(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Sizes of the intersections of two lists of sets of 64-bit values."""
+    sets = [np.frombuffer(x, np.uint64) for x in (*a, *b)]
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    shared = np.bincount(column, minlength=len(values)) > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    out = np.zeros((len(a), len(b)), np.float32)
+    width = 4096
+    for start in range(0, int(shared.sum()), width):
+        i, j = np.searchsorted(column, (start, start + width))
+        part = np.zeros((len(sets), width), np.float32)
+        part[owner[i:j], column[i:j] - start] = 1
+        out += part[:len(a)] @ part[len(a):].T
+    return out
 
 
 def link_classes(items: DataFrame, payload: Callable[[DataFrame], DataFrame],
@@ -68,49 +100,69 @@ def link_classes(items: DataFrame, payload: Callable[[DataFrame], DataFrame],
     class (key, member: the smallest ``row_key`` in it) and returns (key,
     payload). ``similar`` compares two lists of payloads and returns a matrix
     of booleans. Returns a row per class that has links: key, ``links`` (items
-    of other classes linked to it) and ``component`` (smallest key reached).
+    of other classes linked to it) and ``component`` (smallest key reached by
+    links; candidates that are not similar connect nothing).
     """
-    groups = materialize(candidate_groups(items))
-    near = items.withColumn("node", F.xxhash64("key")).join(groups, "node")
-    classes = materialize(near.groupBy("component", "key").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("size").alias("size"), F.min("row_key").alias("member")))
-    blocks = classes.groupBy("component").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS), F.ceil(F.sum("size") / BLOCK_SIZE)).cast("int").alias("blocks"))
+    near = items.withColumn("node", F.xxhash64("key")).join(candidate_units(items), "node")
+    classes = materialize(near.groupBy("key").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("size").alias("size"), F.min("row_key").alias("member"),
+        F.max("units").alias("units")))
+    placed = classes.select("key", "size", F.explode("units").alias("unit"))
+    sizes = [F.count(F.lit(1)) / BLOCK_ITEMS, F.sum("size") / BLOCK_SIZE]
+    units = materialize(placed.groupBy("unit").agg(F.greatest(*sizes).alias("fill"))
+                        .withColumn("blocks", F.ceil("fill").cast("int")))
+    bins = max(1, int(units.where("blocks = 1").agg(F.sum("fill")).first()[0] or 0))
     own = F.pmod(F.xxhash64(F.lit("block"), "key"), F.col("blocks")).cast("int")
-    placed = (classes.join(blocks, "component").withColumn("block", own)
-              .join(payload(classes.select("key", "member")), "key")
+    task = F.when(F.col("blocks") > 1, F.col("unit")).otherwise(F.pmod("unit", F.lit(bins)))  # small units share tasks
+    placed = (classes.join(payload(classes.select("key", "member")), "key")
+              .select("key", "copies", "units", "payload", F.explode("units").alias("unit"))
+              .join(units, "unit").withColumns({"block": own, "task": task})
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      "key", "copies", "block", "payload"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("key").sort_values("key", ignore_index=True)
-        low, high = group["low"].iat[0], group["high"].iat[0]
-        data, copies = group["payload"].tolist(), group["copies"].to_numpy(np.int64)
-        links, root = np.zeros(len(group), np.int64), np.arange(len(group))
-        if low == high:
-            near = similar(data, data)
+              .select("task", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                      "unit", "key", "copies", "block", "units", "payload"))
+
+    def compare_unit(unit: int, keys: np.ndarray, copies: np.ndarray, block: np.ndarray, units: list[np.ndarray],
+                     data: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys with links, the number of links, and the smallest key reached by them."""
+        every = np.arange(len(keys))
+        a, b = (np.flatnonzero(block == k) for k in (block.min(), block.max()))
+        near = similar([data[i] for i in a], [data[i] for i in b])
+        if near.any():
+            before = [u[u < unit].tobytes() for u in units]  # pairs that share an earlier unit were counted there
+            if any(before):
+                near &= overlap([before[i] for i in a], [before[i] for i in b]) == 0
+        sides = [(a, b, near), (b, a, near.T)]
+        if block.min() == block.max():
             np.fill_diagonal(near, False)
-            sides = [(np.arange(len(group)), np.arange(len(group)), near)]
-        else:
-            a, b = (np.flatnonzero(group["block"] == k) for k in (low, high))
-            near = similar([data[i] for i in a], [data[i] for i in b])
-            sides = [(a, b, near), (b, a, near.T)]
+            sides = sides[:1]
+        links, root = np.zeros(len(keys), np.int64), every
         for one, two, near in sides:
             links[one] = near @ copies[two]
-        while True:
-            before = root.copy()
+        while links.any():
+            last = root
             for one, two, near in sides:
-                if len(two):
-                    least = np.where(near, root[two][None], len(group)).min(axis=1)
-                    root[one] = np.minimum(root[one], least)
+                root = root.copy()
+                root[one] = np.minimum(root[one], np.where(near, root[two][None], len(keys)).min(axis=1))
             root = root[root]
-            if (root == before).all():
+            if (root == last).all():
                 break
-        out = pd.DataFrame({"key": group["key"], "links": links, "root": group["key"].to_numpy()[root]})
-        return out[out["links"] > 0]
-
-    found = materialize(placed.groupBy("component", "low", "high")
+        linked = links > 0
+        return keys[linked], links[linked], keys[root[linked]]
+
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["unit", "key"])
+        unit, keys, copies, block = (group[c].to_numpy() for c in ("unit", "key", "copies", "block"))
+        units, data = group["units"].tolist(), group["payload"].tolist()
+        edges = [0, *(np.flatnonzero(np.diff(unit)) + 1), len(group)]
+        found = []
+        for i, j in zip(edges, edges[1:]):
+            if key[1] == key[2] or block[i:j].min() < block[i:j].max():
+                found.append(compare_unit(unit[i], keys[i:j], copies[i:j], block[i:j], units[i:j], data[i:j]))
+        if not found:
+            return pd.DataFrame({"key": [], "links": [], "root": []}).astype({"key": object, "root": object})
+        return pd.DataFrame(dict(zip(("key", "links", "root"), map(np.concatenate, zip(*found)))))
+
+    found = materialize(placed.groupBy("task", "low", "high")
                         .applyInPandas(compare, "key string, links long, root string"))
     joined = connected_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
     return (found.groupBy("key").agg(F.sum("links").alias("links"))

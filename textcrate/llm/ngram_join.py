@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcrate.llm.common import keep_rows, load, mix64, text_hash
-from textcrate.llm.links import link_classes, with_links
+from textcrate.llm.links import link_classes, overlap, with_links
 from textcrate.session import materialize
 
 GRAM, SIMILARITY, RECALL = 5, 0.8, 0.999
@@ -105,25 +105,6 @@ def signatures(docs: DataFrame, gram: int = GRAM, similarity: float = SIMILARITY
         sign, f"doc_id {id_type}, text_key long, row_key long, key string, size int, buckets array<long>")
 
 
-def overlap(a: list[bytes], b: list[bytes]) -> np.ndarray:
-    """Sizes of the intersections of two lists of sets of 64-bit values."""
-    sets = [np.frombuffer(x, np.uint64) for x in (*a, *b)]
-    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
-    shared = np.bincount(column, minlength=len(values)) > 1
-    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    out = np.zeros((len(a), len(b)), np.float32)
-    width = 4096
-    for start in range(0, int(shared.sum()), width):
-        i, j = np.searchsorted(column, (start, start + width))
-        part = np.zeros((len(sets), width), np.float32)
-        part[owner[i:j], column[i:j] - start] = 1
-        out += part[:len(a)] @ part[len(a):].T
-    return out
-
-
 def link_documents(docs: DataFrame, gram: int = GRAM, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Links between rows of ``docs`` (doc_id, text) whose n-gram sets have a
     Jaccard similarity of at least ``similarity``: doc_id, text_key,
