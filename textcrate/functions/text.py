@@ -83,14 +83,14 @@ def chunk(text: Column, chunk_no: Column, size: int) -> Column:
     return F.substring(text, chunk_no * size + 1, F.lit(size))
 
 
-def _quoted(s: Column) -> Column:
+def quoted(s: Column) -> Column:
     """Literal regex for ``s`` (\\Q..\\E, with any \\E inside kept literal)."""
     return F.concat(F.lit(r"\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
 
 def _dot_wild(s: Column) -> Column:
     """Regex for ``s`` where '.' matches any character and all else is literal."""
-    quoted = _quoted(s)
+    quoted = quoted(s)
     return F.replace(quoted, F.lit("."), F.lit(r"\E.\Q"))
 
 
@@ -101,7 +101,7 @@ def _words(name: Column) -> Column:
 def whole_word_mask_pattern(name: Column) -> Column:
     """Full name first, then each word of it, all literal, case-sensitive,
     matching only where no letter, digit or underscore touches either side."""
-    alts = F.array_join(F.transform(F.concat(F.array(name), _words(name)), _quoted), "|")
+    alts = F.array_join(F.transform(F.concat(F.array(name), _words(name)), quoted), "|")
     return F.concat(F.lit(r"(?U)(?<!\w)(?:"), alts, F.lit(r")(?!\w)"))
 
 

@@ -11,7 +11,7 @@ chunks, optionally masked, then split 64/16/20 and written as headerless
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcrate.functions import text as X
@@ -187,6 +187,51 @@ def cast_dataset_by_plot(spark: SparkSession, base_dir: str, k: int = 10, seed:
         "example_id", "plot_id", F.col("label_id").cast("int"), "text", "split")
 
 
+#: A letter, digit or underscore of any script.
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
+
+
+def names_in_texts(names: DataFrame, texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every place in ``texts`` (id, text) where one of ``names`` (entity) stands
+    as written, with no letter, digit or underscore next to it: id, entity, the
+    number ``n`` of such places, overlapping ones too, and ``first_at``, the
+    characters before the first.
+
+    A name's first two words, or its only one, stand side by side in each text
+    that holds it. Names meet texts by them, so both may be of any number, and
+    only the texts so found are searched. Names and ids must be unique."""
+    own = _words(F.col("entity"))
+    keyed = names.select("entity", F.when(F.size(own) > 0, F.array_join(F.slice(own, 1, 2), " "))
+                         .otherwise(F.substring("entity", 1, 1)).alias("_key"))
+    words = F.col("_words")
+    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    marks = F.regexp_extract_all(F.col(text_col), F.lit(r"[^\p{L}\p{N}_\s]"), 0)  # for names without a word
+    keys = F.explode(F.array_distinct(F.concat(pairs, words, marks))).alias("_key")
+    met = texts.select(id_col, text_col, _words(F.col(text_col)).alias("_words")).select(id_col, keys).join(keyed, "_key")
+    found = (met.groupBy(id_col).agg(F.collect_list("entity").alias("_names")).join(texts.select(id_col, text_col), id_col)
+             .select(id_col, text_col, F.explode("_names").alias("entity")))
+    name = X.quoted(F.col("entity"))
+    after = F.lit(f"(?!{WORD_CHARACTER})")
+    start = F.concat(F.lit(f"(?<!{WORD_CHARACTER})(?="), name, after, F.lit(")"))
+    whole = F.concat(F.lit(f"(?<!{WORD_CHARACTER})"), name, after)
+    return (found.withColumn("n", F.regexp_count(text_col, start).cast("long")).where("n > 0")
+            .select(id_col, "entity", "n", F.length(F.split(text_col, whole, 2)[0]).alias("first_at")))
+
+
+def cast_names_in_plots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every credited name of the corpus wherever a plot's text mentions it, and
+    whether that plot credits the name."""
+    credits = materialize(mentions(spark, base_dir).select("plot_id", "entity").distinct())
+    found = names_in_texts(credits.select("entity").distinct(), plots(spark, base_dir, ["plot"]), "plot_id", "plot")
+    return found.join(credits.withColumn("credited", F.lit(True)), ["plot_id", "entity"], "left").select(
+        "plot_id", "entity", "n", "first_at", F.coalesce("credited", F.lit(False)).alias("credited"))
+
+
 def approx_cast_counts(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The most mentioned names with their mention counts (up to ``2k``)."""
     from textcrate.operators.sketches import heavy_hitters

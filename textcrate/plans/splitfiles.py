@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textcrate.operators import vocab as V
+from textcrate.operators.passages import shared_passages
 from textcrate.session import job_dir
 from textcrate.sources.split_files import parse_lines
 from textcrate.sources.tables import read_table, written_part
@@ -95,6 +96,21 @@ FROM p WHERE f.split <> '' GROUP BY ALL HAVING count(DISTINCT f.split) >= 2
 """
 
 
+def passage_leakage(spark: SparkSession, base_dir: str, min_chars: int = 200) -> DataFrame:
+    """Valid and test lines that share a passage of ``min_chars`` characters with
+    lines their model learned from: train lines, and for test lines valid ones
+    too. ``length`` is the length of the text, ``shared`` the number of its
+    characters in such passages, and ``source_line_id`` the first line with one
+    of them. Lines are compared within a study and masking, whatever their label."""
+    lines = parsed_lines(spark, base_dir).where((F.col("split") != "") & F.col("text").isNotNull()).select(
+        "line_id", "study", "masked", "split", "text")
+    level = F.when(F.col("split") == "train", 0).when(F.col("split") == "valid", 1).otherwise(2)
+    found = shared_passages(lines.withColumn("level", level), "line_id", ["study", "masked"], min_chars)
+    length = lines.select("line_id", "study", "masked", "split", F.length("text").alias("length"))
+    return length.join(found, "line_id").select("line_id", "study", "masked", "split", "length", F.col("shared").cast("int"),
+                                                F.col("source").alias("source_line_id"))
+
+
 def cast_sequence_dataset(spark: SparkSession, base_dir: str, n: int = 200, min_count: int = 3,
                           expected: int = 10, out_dir: str | None = None) -> DataFrame:
     """Valid masked lines encoded as ``n`` ids with a per-study vocabulary
