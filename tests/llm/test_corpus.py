@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -34,6 +35,23 @@ def test_exact_copies(spark):
     assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [2, 4, 7, 8, 9]
 
 
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_copies_are_joined_across_partitions(spark, partitions):
+    rng = random.Random(partitions)
+    texts = [(i, rng.choice(["one text", "one  text", "other", "a" * 30 + "x", "a" * 30 + "y", "", None, f"lone {i}"])) for i in range(400)]
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    got = exact.group_copies(documents(spark, texts)).drop("text_key").collect()
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    groups: dict[str, list] = {}
+    for i, text in texts:
+        groups.setdefault((text or "").replace(" ", ""), []).append((-len(text or ""), i))
+    want = {i: (min(own)[1], len(own), i == min(own)[1], hashlib.sha256(body.encode()).hexdigest())
+            for body, own in groups.items() for _, i in own}
+    assert {r["doc_id"]: tuple(r)[1:] for r in got} == want and len(got) == 400
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(4)
     base = [[f"w{rng.randrange(400)}" for _ in range(rng.choice((6, 40, 120)))] for _ in range(12)]

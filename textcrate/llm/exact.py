@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textcrate.llm.common import keep_rows, load, text_hash
@@ -23,8 +23,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number the runs of equal texts in one sorted partition."""
-    run, nth, last, digest = TaskContext.get().partitionId() << 40, 0, None, ""
+    """Number the runs of equal texts in one sorted partition. Its first and its
+    last row keep their text, to be compared with the neighbouring partitions."""
+    run, nth, last, digest, held = TaskContext.get().partitionId() << 40, 0, None, "", None
     for batch in batches:
         runs, places, digests = [], [], []
         for text in batch["body"]:
@@ -35,7 +36,35 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             runs.append(run)
             places.append(nth)
             digests.append(digest)
-        yield batch.drop(columns="body").assign(run=runs, nth=places, text_sha256=digests)
+        if not runs:
+            continue
+        opening = batch["body"].iat[0] if held is None else None
+        if held is not None:
+            yield held
+        held = batch.drop(columns="body").assign(run=runs, nth=places, text_sha256=digests, opening=None, closing=None)
+        held.iloc[0, -2] = opening
+    if held is not None:
+        held.iloc[-1, -1] = last
+        yield held
+
+
+def _continued_runs(numbered: DataFrame) -> DataFrame:
+    """(run, ``head``) for each partition's first run that goes on with the last
+    text of the partition before: the run in which that text begins."""
+    partition = F.shiftright("run", 40).alias("partition")
+    opening = numbered.where("opening IS NOT NULL").select(partition, F.col("run").alias("first"), "opening")
+    closing = numbered.where("closing IS NOT NULL").select(partition, F.col("run").alias("last"), "closing")
+    order = Window.orderBy("partition")  # one narrow row per partition
+    ends = opening.drop("opening").join(closing.drop("closing"), "partition")
+    ends = materialize(ends.withColumns({c: F.lag(of).over(order) for c, of in
+                                         (("before", "partition"), ("first_before", "first"), ("last_before", "last"))}))
+    same = (opening.select("partition", "opening").join(ends.select("partition", "before"), "partition")
+            .join(closing.select(F.col("partition").alias("before"), "closing"), "before")
+            .where("opening = closing").select("partition", F.lit(True).alias("same")))
+    known = F.when(F.col("same").isNull(), F.col("first")).when(F.col("first_before") < F.col("last_before"), F.col("last_before"))
+    head = F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (ends.join(same, "partition", "left").withColumn("head", head).where("same")
+            .select(F.col("first").alias("run"), "head"))
 
 
 def group_copies(docs: DataFrame) -> DataFrame:
@@ -55,12 +84,13 @@ def group_copies(docs: DataFrame) -> DataFrame:
     ranged = rows.repartitionByRange(*key, *rank).sortWithinPartitions(*key, "body", *rank)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     numbered = materialize(ranged.mapInPandas(
-        _runs, f"doc_id {id_type}, text_key long, chars int, run long, nth long, text_sha256 string"))
+        _runs, f"doc_id {id_type}, text_key long, chars int, run long, nth long, text_sha256 string, "
+               "opening string, closing string"))
     first = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", "run")).alias("first")
-    runs = materialize(numbered.groupBy("run", "text_sha256").agg(F.count(F.lit(1)).alias("n"), first))
-    best = F.min("first").alias("best")
-    groups = runs.groupBy("text_sha256").agg(F.sum("n").alias("group_size"), best)
-    by_run = runs.select("run", "text_sha256").join(groups, "text_sha256").drop("text_sha256")
+    runs = numbered.groupBy("run").agg(F.count(F.lit(1)).alias("n"), first)
+    runs = materialize(runs.join(_continued_runs(numbered), "run", "left").withColumn("head", F.coalesce("head", "run")))
+    groups = runs.groupBy("head").agg(F.sum("n").alias("group_size"), F.min("first").alias("best"))
+    by_run = runs.select("run", "head").join(groups, "head").drop("head")
     return (numbered.join(by_run, "run")
             .select("doc_id", "text_key", F.col("best.doc_id").alias("keep_id"), "group_size",
                     ((F.col("run") == F.col("best.run")) & (F.col("nth") == 0)).alias("kept"), "text_sha256"))

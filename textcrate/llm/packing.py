@@ -80,7 +80,7 @@ def _best_fill(sizes: list[int], left: list[int], capacity: int) -> list[int]:
     return chosen
 
 
-def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 2000, short: int = 16) -> list[Bins]:
+def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int = 100, short: float = 2.5) -> list[Bins]:
     """Sequences for ``counts[length]`` pieces of each length; pieces of one
     length are told apart by their rank from 0. Pieces above ``capacity /
     short`` count as long and are rounded up within ``groups`` groups."""
