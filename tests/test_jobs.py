@@ -114,6 +114,8 @@ def test_sweep_and_final_runs(spark, monkeypatch, tmp_path):
     assert np.allclose(right / totals, cells.groupby("run_id")["accuracy"].first())
     monkeypatch.setattr(MD, "fit_rounds", functools.partial(pytest.fail, "a finished cell was fitted again"))
     assert models.genre_lstm_sweep(spark, base, out_dir=str(tmp_path / "sweep")).count() == len(want)
+    again = models.genre_lstm_final_runs(spark, base, out_dir=str(tmp_path / "final")).toPandas()
+    assert sorted(again.itertuples(index=False, name=None)) == sorted(cells.itertuples(index=False, name=None))
 
 
 def test_masking_experiment_tests_the_same_chunks_in_both_versions(spark, monkeypatch, tmp_path):
@@ -127,6 +129,9 @@ def test_masking_experiment_tests_the_same_chunks_in_both_versions(spark, monkey
     text = spark.read.parquet(f"{out}/masked")
     assert text.where(F.contains("text", F.col("entity"))).count() == 0
     assert spark.read.parquet(f"{out}/run_accuracy").count() == 4
+    monkeypatch.setattr(MD, "text_classifier", functools.partial(pytest.fail, "a finished run was fitted again"))
+    again = masking.cast_masking_experiment(spark, base, runs=2, out_dir=out).toPandas()
+    assert sorted(again.itertuples(index=False, name=None)) == sorted(got.itertuples(index=False, name=None))
 
 
 def test_frequent_items_stay_within_the_allowed_error(spark):

@@ -90,8 +90,7 @@ def quoted(s: Column) -> Column:
 
 def _dot_wild(s: Column) -> Column:
     """Regex for ``s`` where '.' matches any character and all else is literal."""
-    quoted = quoted(s)
-    return F.replace(quoted, F.lit("."), F.lit(r"\E.\Q"))
+    return F.replace(quoted(s), F.lit("."), F.lit(r"\E.\Q"))
 
 
 def _words(name: Column) -> Column:

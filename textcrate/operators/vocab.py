@@ -39,12 +39,18 @@ def token_counts(tokens: DataFrame, id_col: str, groups: Sequence[str] = ()) ->
 
 def quantile_bucket(df: DataFrame, col: str, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add ``_qb``, a bucket non-decreasing in ``col``, from approximate
-    quantiles (one array of split points, a scalar subquery)."""
+    quantiles (one array of split points, a scalar subquery). A value is first
+    compared with every 32nd split point, then with those in between."""
     qs = [i / buckets for i in range(1, buckets)]
     splits = df.agg(F.percentile_approx(col, qs, 10 * buckets)).scalar()
+
+    def below(points: Column) -> Column:
+        return F.size(F.filter(points, lambda s: s < F.col(col)))
+
     return (df.withColumn("_splits", splits)
-            .withColumn("_qb", F.size(F.filter("_splits", lambda s: s < F.col(col))))
-            .drop("_splits"))
+            .withColumn("_coarse", 32 * below(F.filter("_splits", lambda _, i: i % 32 == 31)))
+            .withColumn("_qb", F.col("_coarse") + below(F.slice("_splits", F.col("_coarse") + 1, F.lit(32))))
+            .drop("_splits", "_coarse"))
 
 
 def build_vocabulary(counts: DataFrame, id_col: str, min_count: int = 3,

@@ -33,7 +33,7 @@ from textcrate.plans import genre as G
 from textcrate.plans.logs import GRID_BATCH, GRID_EMBEDDING
 from textcrate.plans.splitfiles import parsed_lines
 from textcrate.plans.vectors import accepted_vectors, align_vectors, pool_documents
-from textcrate.session import finished_folders, job_dir, materialize, saved_table
+from textcrate.session import built_table, finished_folders, job_dir, materialize, saved_table
 from textcrate.sources.tables import write_table
 
 SEQUENCE_LENGTH = 200
@@ -204,11 +204,12 @@ def cast_lstm_sweep(spark: SparkSession, base_dir: str, study: str | None = None
 
 # --- final runs -----------------------------------------------------------------------
 
-def final_runs(feats: DataFrame, dim: int, hidden: int, batch: int, classes: int, runs: int = 10,
+def final_runs(feats: DataFrame, path: str, dim: int, hidden: int, batch: int, classes: int, runs: int = 10,
                seed: int = 42, rounds: int = ROUNDS, patience: int = PATIENCE) -> DataFrame:
     """``runs`` fresh fits on train plus valid (each row once), stopping on
     training accuracy, each predicting every test row. Returns
-    ``run_id, label_id, prediction`` rows."""
+    ``run_id, label_id, prediction`` rows. Each run's rows are written under
+    ``path`` as it finishes, so a rerun fits only the runs that are missing."""
     spark = feats.sparkSession
     fit_rows = feats.where(F.col("split").isin("train", "valid"))
     test = feats.where(F.col("split") == "test")
@@ -224,7 +225,7 @@ def final_runs(feats: DataFrame, dim: int, hidden: int, batch: int, classes: int
     if MD.is_empty(fit_rows) or MD.is_empty(test):
         return spark.createDataFrame([], "run_id int, label_id int, prediction int")
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        parts = list(pool.map(run, range(1, runs + 1)))
+        parts = list(pool.map(lambda i: built_table(spark, f"{path}/runs/{i}", lambda: run(i)), range(1, runs + 1)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -252,13 +253,12 @@ def genre_lstm_final_runs(spark: SparkSession, base_dir: str, more_than: int = 2
         return spark.createDataFrame([], schema)
     feats = pooled_features(spark, base_dir, encoded, saved_table(vocab, f"{path}/vocabulary"), "plot_id", 50,
                             seed, f"{path}/features_50")
-    preds = saved_table(final_runs(feats, 50, 25, 16, classes, seed=seed), f"{path}/predictions")
+    preds = saved_table(final_runs(feats, path, 50, 25, 16, classes, seed=seed), f"{path}/predictions")
     cells = _run_cells(preds, ["run_id"], classes)
     out = saved_table(cells.select("run_id", "label_id", "prediction", "n", "share", "accuracy"), f"{path}/cells")
-    out.select("run_id", "accuracy").distinct().write.mode("errorifexists").parquet(f"{path}/run_accuracy")
-    M.confusion_cells(preds.withColumn("pool", F.lit(1)), ["pool"], spark.range(1).select(
-        F.lit(1).alias("pool"), F.lit(classes).alias("k"))).drop("pool").write.mode("errorifexists").parquet(
-        f"{path}/pooled_confusion")
+    saved_table(out.select("run_id", "accuracy").distinct(), f"{path}/run_accuracy")
+    saved_table(M.confusion_cells(preds.withColumn("pool", F.lit(1)), ["pool"], spark.range(1).select(
+        F.lit(1).alias("pool"), F.lit(classes).alias("k"))).drop("pool"), f"{path}/pooled_confusion")
     return out
 
 
@@ -275,7 +275,7 @@ def cast_lstm_final_runs(spark: SparkSession, base_dir: str, seed: int = 42, out
         encoded = saved_table(ds, f"{sp}/encoded")
         feats = pooled_features(spark, base_dir, encoded, saved_table(vocab, f"{sp}/vocabulary"), "line_id", 200,
                                 seed, f"{sp}/features_200")
-        preds = final_runs(feats, 200, 100, 32, 10, seed=seed).withColumn("study", F.lit(study))
+        preds = final_runs(feats, sp, 200, 100, 32, 10, seed=seed).withColumn("study", F.lit(study))
         parts.append(saved_table(preds, f"{sp}/predictions"))
     schema = "study string, run_id int, label_id int, prediction int, n bigint, accuracy double"
     if not parts:
@@ -285,9 +285,8 @@ def cast_lstm_final_runs(spark: SparkSession, base_dir: str, seed: int = 42, out
         preds = preds.unionByName(p)
     cells = _run_cells(preds, ["study", "run_id"], 10)
     out = saved_table(cells.select("study", "run_id", "label_id", "prediction", "n", "accuracy"), f"{path}/cells")
-    out.select("study", "run_id", "accuracy").distinct().write.mode("errorifexists").parquet(f"{path}/run_accuracy")
-    pooled = out.groupBy("study", "label_id", "prediction").agg(F.sum("n").alias("n"))
-    pooled.write.mode("errorifexists").parquet(f"{path}/pooled_confusion")
+    saved_table(out.select("study", "run_id", "accuracy").distinct(), f"{path}/run_accuracy")
+    saved_table(out.groupBy("study", "label_id", "prediction").agg(F.sum("n").alias("n")), f"{path}/pooled_confusion")
     return out
 
 

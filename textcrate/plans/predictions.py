@@ -202,11 +202,8 @@ def inspect_sample(spark: SparkSession, base_dir: str, run_id: int | None = None
     replacement (the smallest run id when none is given), with truth beside
     prediction. A distributed top-k on a hash key, so only ``n`` rows meet."""
     rows = score_rows(spark, base_dir)
-    if run_id is None:
-        chosen = rows.agg(F.min("run_id").alias("run_id"))
-        rows = rows.join(F.broadcast(chosen), "run_id")
-    else:
-        rows = rows.where(F.col("run_id") == run_id)
+    chosen = F.lit(run_id) if run_id is not None else read_table(spark, base_dir, "prediction_scores").agg(F.min("run_id")).scalar()
+    rows = rows.where(F.col("run_id") == chosen)
     key = order_key("inspect", seed, "run_id", "example_id", "label_id", F.to_json("scores"), "scored_at")
     picked = rows.withColumn("_key", key).orderBy("_key", "example_id", "scored_at").limit(n)
     pred = SC.argmax(F.col("scores"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,17 +84,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def saved_table(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written once as a Parquet table under ``path``. A rerun finds the
-    finished table (``_SUCCESS``) and reads it; a folder that a stopped run
-    left unfinished stays untouched, and a numbered one beside it is used."""
-    spark, at, n = df.sparkSession, path, 1
+def _table_place(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where the table ``path`` stands or is to be written, and whether it is
+    finished (``_SUCCESS``). A folder that a stopped run left unfinished stays
+    untouched; a numbered one beside it is used."""
+    at, n = path, 1
     while path_exists(spark, at) and not path_exists(spark, f"{at}/_SUCCESS"):
         n += 1
         at = f"{path}_{n}"
-    if not path_exists(spark, at):
+    return at, path_exists(spark, at)
+
+
+def saved_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once as a Parquet table under ``path``; a rerun finds the
+    finished table and reads it."""
+    at, finished = _table_place(df.sparkSession, path)
+    if not finished:
         df.write.mode("errorifexists").parquet(at)
-    return spark.read.schema(df.schema).parquet(at)
+    return df.sparkSession.read.schema(df.schema).parquet(at)
+
+
+def built_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """As :func:`saved_table`, for a table that is costly to plan, such as the
+    predictions of a model still to be fitted: ``build`` is called only if no
+    finished table stands under ``path``."""
+    at, finished = _table_place(spark, path)
+    return spark.read.parquet(at) if finished else saved_table(build(), path)
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
