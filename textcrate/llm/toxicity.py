@@ -25,12 +25,14 @@ GRADES = 3
 
 
 def terms(tokens: list[bytes]) -> Counter:
-    """Occurrences of each word and of each beginning of 4 or 5 bytes of a longer word."""
+    """Occurrences of each word and, for words of 4 bytes or more, of their
+    beginnings of 4 and of up to 5 bytes. A short insult thus has as many terms
+    as a long one."""
     found = Counter(tokens)
     for word, n in list(found.items()):
-        for size in (4, 5):
-            if len(word) > size:
-                found[word[:size] + b"*"] += n
+        if len(word) >= 4:
+            found[word[:4] + b"*"] += n
+            found[word[:5] + b"**"] += n
     return found
 
 
@@ -76,13 +78,14 @@ class OrdinalModel:
 
 
 def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, rate: float = 0.2,
-                ridge: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+                ridge: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
     """Weights and growing cuts that maximise the likelihood of ``grade`` (0 to
     ``grades``), by gradient steps with adaptive rates. Gaps between cuts are
-    kept positive as exponentials. ``ridge`` weighs against the sum over all
-    rows, so more rows allow larger weights."""
+    kept positive as exponentials. A weight is held back by ``ridge`` over the
+    number of rows that hold its term, so a term seen by chance in a few toxic
+    rows gains little, and more rows allow larger weights."""
     width = x.shape[1]
-    ridge /= max(1, len(x))
+    penalty = ridge / (np.maximum(1, (x > 0).sum(axis=0)) * max(1, len(x)))
     share = [(np.mean(grade >= k) if len(grade) else 0) for k in range(1, grades + 1)]
     first = np.log((1 - share[0] + 1e-3) / (share[0] + 1e-3))
     p = np.concatenate((np.zeros(width), [first], np.zeros(grades - 1)))
@@ -99,19 +102,24 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400,
         by_cut = np.stack([np.where(grade == k, -low, 0) + np.where(grade == k - 1, high, 0)
                            for k in range(1, grades + 1)], axis=1).mean(axis=0)
         tails = by_cut[::-1].cumsum()[::-1]
-        g = np.concatenate((x.T @ (low - high).astype(x.dtype) / len(x) - ridge * p[:width], [tails[0]], tails[1:] * gaps))
+        g = np.concatenate((x.T @ (low - high).astype(x.dtype) / len(x) - penalty * p[:width], [tails[0]], tails[1:] * gaps))
         mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
         p = p + rate * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-9)
     return p[:width], p[width] + np.concatenate(([0.0], np.cumsum(np.exp(p[width + 1:]))))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 256) -> OrdinalModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 256,
+                   min_docs: int = 5) -> OrdinalModel:
     """Fit on the rows of ``docs`` (doc_id, text) that ``labels`` (doc_id,
     toxic) marks 0 or 1; a uniform sample of ``max_rows`` labels when there
-    are more. The ``max_terms`` terms whose document shares differ most
-    between the classes become features. Toxic documents are graded, in equal
-    parts, by how much they hold of the terms that are at least eight times as
-    common in them."""
+    are more. Of the terms in at least ``min_docs`` labelled documents, the
+    ``max_terms`` whose document shares differ most between the classes become
+    features.
+
+    Labels say only whether a document is toxic, not how much. Its grade is
+    derived: toxic documents are cut into equal parts by how much they hold of
+    the terms that are at least eight times as common in them. Severity thus
+    means the amount of toxic wording, not a judgement of people."""
     marked = bounded_sample(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct(),
                             "doc_id", max_rows)
     rows = materialize(docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").select("text", "toxic"))
@@ -119,7 +127,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
     clean, toxic = (F.col(c) / (sizes.get(k, 0) + 1.0) for k, c in ((0, "clean"), (1, "toxic")))
     counted = (rows.mapInPandas(_document_counts, "term binary, clean long, toxic long")
                .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-               .where(F.col("clean") + F.col("toxic") >= 5))
+               .where(F.col("clean") + F.col("toxic") >= min_docs))
     pooled = (F.col("clean") + F.col("toxic")) / (sum(sizes.values()) + 1.0)
     chosen = (counted.withColumn("apart", (toxic - clean) / F.sqrt(pooled * (1 - pooled) + 1e-6))
               .withColumn("strong", toxic > 8 * (clean + 1.0 / (sizes.get(0, 0) + 1.0)))
