@@ -10,6 +10,8 @@ n-grams it lacks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -22,27 +24,31 @@ PROFILE = 300
 UNKNOWN = "und"
 
 
-def _symbols() -> np.ndarray:
-    """Byte to one of 64 symbols: 0 for separators, 1-26 for a-z, and 27-63
-    for the bytes of other letters."""
-    table = np.zeros(256, np.int32)
-    table[97:123] = np.arange(1, 27)
-    table[128:] = 27 + np.arange(128) % 37
-    return table
+#: N-grams are hashed to codes below this.
+CODES = 1 << 18
 
+#: Odd factors that spread the code points at each place of an n-gram, and the length of the n-gram.
+SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
-SYMBOLS = _symbols()
-CODES = 64 + 64 ** 2 + 64 ** 3
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Every code point that is a letter or a mark on one, to itself; the others, separators, to 0."""
+    points = np.arange(0x40000, dtype=np.uint32)
+    return np.where([category(chr(p))[0] in "LM" for p in points], points, 0).astype(np.uint32)
 
 
 def gram_codes(text: str) -> np.ndarray:
-    """Codes of all n-grams of one to three symbols of a lower-cased text;
+    """Codes of all n-grams of one to three characters of a lower-cased text;
     runs of separators count as one."""
-    s = SYMBOLS[np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)]
-    s = np.concatenate(([0], s, [0]))
+    letters = _letters()
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    s = np.concatenate(([0], letters[np.minimum(points, len(letters) - 1)], [0])).astype(np.uint32)
     s = s[np.concatenate(([True], (s[1:] != 0) | (s[:-1] != 0)))]
-    two = s[:-1] * 64 + s[1:]
-    return np.concatenate((s[s != 0], 64 + two, 64 + 64 ** 2 + two[:-1] * 64 + s[2:]))
+    one = s * SPREAD[0]
+    two = one[:-1] + s[1:] * SPREAD[1]
+    three = two[:-1] + s[2:] * SPREAD[2]
+    return np.concatenate((one[s != 0], two + SPREAD[3], three + SPREAD[3] * np.uint32(2))) >> np.uint32(14)
 
 
 def top_grams(text: str, size: int = PROFILE) -> np.ndarray:
