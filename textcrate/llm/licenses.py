@@ -38,6 +38,14 @@ def creative_commons() -> list[tuple[str, str]]:
     return notices
 
 
+def gnu() -> list[tuple[str, str]]:
+    """Notices of the GNU licences, as programs and libraries state them."""
+    kinds = [("gpl", ""), ("agpl", "Affero "), ("lgpl", "Lesser "), ("lgpl", "Library ")]
+    return [(code, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}"
+                   "General Public License as published by the Free Software Foundation")
+            for code, kind in kinds for work in ("program", "library")]
+
+
 #: Public licence notices and the licences that they state.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -46,11 +54,30 @@ NOTICES = [
             "of the Software"),
     ("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with "
                "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
+    ("bsd-3-clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+            "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software. Permission is granted to anyone to "
+             "use this software for any purpose, including commercial applications, and to alter it and redistribute it "
+             "freely"),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+              "software and accompanying documentation covered by this license to use, reproduce, display, distribute, "
+              "execute, and transmit the Software, and to prepare derivative works of the Software"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                  "modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+                  "compiled binary, for any purpose, commercial or non-commercial, and by any means"),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work"),
+    *gnu(),
     *creative_commons(),
 ]
 
