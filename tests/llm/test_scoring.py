@@ -38,6 +38,23 @@ def test_unlabelled_texts_stay(spark):
     assert sorted(r["doc_id"] for r in langid.keep_identified(spark, docs, "").collect()) == [1, 2]
 
 
+# Sentences are drawn from a few common words of each language.
+def test_languages_of_one_script_are_told_apart(spark):
+    common = {"hi": "यह है और में की के से को पर नहीं था लिए एक हम वह", "mr": "हा आहे आणि मध्ये ची च्या ला वर नाही होता साठी एक आम्ही तो",
+              "ru": "это был она они что как его для при уже если только", "uk": "це був вона вони що як його для при вже якщо тільки"}
+    random = np.random.default_rng(5)
+    rows = [(i, " ".join(random.choice(text.split(), 12)), lang, "") for i, (lang, text) in enumerate(list(common.items()) * 30)]
+    profiles = langid.learn_profiles(spark.createDataFrame(rows[:60], DOCS))
+    got = langid.identify(spark.createDataFrame(rows[60:], DOCS), profiles).collect()
+    assert sum(r["lang"] == r["lang_pred"] for r in got) >= 58
+
+
+def test_ngrams_are_of_whole_characters():
+    assert len(set(langid.gram_codes("น้ำ"))) == 3 + 4 + 3
+    assert set(langid.gram_codes("学生")).isdisjoint(langid.gram_codes("先輩").tolist())
+    assert sorted(langid.gram_codes("A--b")) == sorted(langid.gram_codes("a b"))
+
+
 def test_additive_model_learns_single_and_joint_effects():
     random = np.random.default_rng(0)
     x = random.random((4000, 4))
@@ -88,6 +105,13 @@ def test_creative_commons_conditions_are_told_apart(label, name):
     assert {s[0] for s in both} == {"cc-by", label}
 
 
+@pytest.mark.parametrize("label, notice", licenses.NOTICES)
+def test_every_notice_names_its_own_licence_only(label, notice):
+    automaton = licenses.LicenceAutomaton(licenses.PHRASES, licenses.NOTICES)
+    for text in (notice, f"Copyright 2020. {notice}; either version 3, or any later version."):
+        assert {s[0] for s in automaton.scan(licenses.words(text))[1]} == {label}
+
+
 def test_automaton_finds_what_a_plain_search_finds():
     random = np.random.default_rng(3)
     phrases = {"a b": "x", "b a b": "y", "c": "z"}
