@@ -87,3 +87,14 @@ def test_order_aware_genres(spark, tmp_path):
     lengths = spark.read.parquet(f"{tmp_path}/sequences").toPandas().set_index("plot_id")["length"]
     far = [np.abs(np.subtract(a, b)).max() > 0.001 for i, a, b in zip(found["plot_id"], found["scores"], found["reversed_scores"]) if lengths[i] >= 20]
     assert np.mean(far) > 0.5
+
+
+def test_many_batches_share_a_job(spark):
+    rows = spark.createDataFrame([(i, [float(i % 3)], 1, i % 3) for i in range(120)], ROWS)
+    spark.sparkContext.setJobGroup("many batches", "training")
+    try:
+        _, log = N.train(rows, N.BagNetwork(3, 3), "id", "text", size=1, epochs=1)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many batches")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(log) == 120 and len(jobs) < 60
