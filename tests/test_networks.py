@@ -98,3 +98,14 @@ def test_many_batches_share_a_job(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(log) == 120 and len(jobs) < 60
+
+
+def test_the_next_task_goes_on_with_the_weights(spark, monkeypatch):
+    texts = [[float(a == i % 2) for a in range(2)] * (1 + i % 3) for i in range(40)]
+    rows = spark.createDataFrame([(i, t, len(t) // 2, i % 2) for i, t in enumerate(texts)], ROWS)
+    network = N.ConvolutionNetwork(2, 2, filters=4)
+    together, log = N.train(rows, network, "id", "text", size=4, epochs=2)
+    monkeypatch.setattr(N, "TOGETHER", 8)  # two batches a task
+    apart, same_log = N.train(rows, network, "id", "text", size=4, epochs=2)
+    assert all(np.allclose(a, b) for a, b in zip(together, apart))
+    assert [r[:4] for r in log] == [r[:4] for r in same_log] and len(log) == 20
