@@ -56,7 +56,7 @@ PLOT_TOKENS_SQL = TOKENS_SQL + "SELECT plot_id, position, token FROM tokens"
 
 
 def corpus_token_counts(corpus: DataFrame) -> DataFrame:
-    return V.token_counts(V.token_rows(corpus, "plot", "plot_id"), "plot_id")
+    return V.text_token_counts(corpus, "plot", "plot_id")
 
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
