@@ -31,3 +31,11 @@ def test_counts_of_texts_equal_those_of_their_tokens(spark, base):
     assert sorted(map(tuple, counts.collect())) == [("cat", 3, 2, 0, 0), ("dog", 3, 2, 0, 1), ("emu", 2, 2, 1, 2)]
     rows = V.token_rows(spark.read.parquet(f"{base}/film_plots.parquet"), "plot", "plot_id")
     assert sorted(counts.collect()) == sorted(V.token_counts(rows, "plot_id").collect())
+
+
+@pytest.mark.parametrize("job", [tokens.plot_vocabulary])
+def test_vocabularies_are_counted_without_a_sort(spark, base, monkeypatch, job):
+    written = []
+    monkeypatch.setattr(V, "materialize", lambda df: written.append(df) or df)
+    job(spark, base)
+    assert written and not any(map(sorts_occurrences, written))
