@@ -33,7 +33,7 @@ def test_counts_of_texts_equal_those_of_their_tokens(spark, base):
     assert sorted(counts.collect()) == sorted(V.token_counts(rows, "plot_id").collect())
 
 
-@pytest.mark.parametrize("job", [tokens.plot_vocabulary, tokens.encode_plots])
+@pytest.mark.parametrize("job", [tokens.plot_vocabulary, tokens.encode_plots, tokens.pad_batches])
 def test_vocabularies_are_counted_without_a_sort(spark, base, monkeypatch, job):
     written = []
     monkeypatch.setattr(V, "materialize", lambda df: written.append(df) or df)
