@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from textcrate.operators import vocab as V
-from textcrate.plans import tokens
+from textcrate.plans import tokens, vectors
 from textcrate.sources.tables import FILM_PLOTS, WORD_VECTORS
 
 
@@ -33,7 +33,7 @@ def test_counts_of_texts_equal_those_of_their_tokens(spark, base):
     assert sorted(counts.collect()) == sorted(V.token_counts(rows, "plot_id").collect())
 
 
-@pytest.mark.parametrize("job", [tokens.plot_vocabulary, tokens.encode_plots, tokens.pad_batches])
+@pytest.mark.parametrize("job", [tokens.plot_vocabulary, tokens.encode_plots, tokens.pad_batches, vectors.vector_alignment])
 def test_vocabularies_are_counted_without_a_sort(spark, base, monkeypatch, job):
     written = []
     monkeypatch.setattr(V, "materialize", lambda df: written.append(df) or df)
