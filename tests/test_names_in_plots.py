@@ -41,3 +41,10 @@ def test_credited_names_in_plots(spark):
         got = C.cast_names_in_plots(spark, base).collect()
         assert {tuple(r)[:4] for r in got} == search(sorted({e for _, e in credits}), texts)
         assert all(r["credited"] == ((r["plot_id"], r["entity"]) in credits) for r in got) and len(got) > 20
+
+
+def test_common_beginnings_are_not_search_keys(spark):
+    names = ["Ann Lee", *(f"Ann Lee\nRoe{i} Poe" for i in range(50))]
+    keys = C.search_keys(spark.createDataFrame([(n,) for n in names], "entity string")).collect()
+    assert sorted(k["entity"] for k in keys) == sorted(names)
+    assert [k["entity"] for k in keys if k["_key"] == "Ann Lee"] == ["Ann Lee"]
