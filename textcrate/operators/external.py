@@ -8,6 +8,7 @@ numpy batches to a caller's predict function, and the subword encoder runs a
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textcrate.functions import scores as SC
+from textcrate.session import ship_by_value
 
 
 def score_external(df: DataFrame, ids_col: str, make_predict_fn: Callable[[], Callable[[np.ndarray], np.ndarray]],
@@ -36,11 +38,25 @@ def score_external(df: DataFrame, ids_col: str, make_predict_fn: Callable[[], Ca
     return out.withColumn("prediction", SC.argmax(F.col("scores")))
 
 
+#: Texts that a tokenizer encodes at a time. Its result takes far more memory than the ids.
+TOGETHER = 256
+
+
+def encoded_parts(tokenizer, batch: pd.DataFrame, id_col: str, max_ids: int) -> Iterator[pd.DataFrame]:
+    """``id_col`` and the first ``max_ids`` ids of each ``_text`` of ``batch``,
+    ``TOGETHER`` texts at a time."""
+    for a in range(0, len(batch), TOGETHER):
+        part = batch.iloc[a:a + TOGETHER]
+        found = tokenizer.encode_batch(part["_text"].tolist(), add_special_tokens=False)
+        yield pd.DataFrame({id_col: part[id_col].to_numpy(), "ids": [np.array(e.ids[:max_ids], np.int32) for e in found]})
+
+
 def subword_encode(df: DataFrame, text_col: str, tokenizer_json: str, id_col: str, max_chars: int = 512,
                    max_ids: int = 512) -> DataFrame:
     """Cut each text to ``max_chars`` characters (JVM), encode it with the
     tokenizer described by ``tokenizer_json`` and keep at most ``max_ids``
     ids. Returns ``id_col, ids, n_ids``."""
+    ship_by_value(sys.modules[__name__])
     cut = df.select(id_col, F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, max_chars).alias("_text"))
     schema = T.StructType([T.StructField(id_col, df.schema[id_col].dataType),
                            T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -49,9 +65,7 @@ def subword_encode(df: DataFrame, text_col: str, tokenizer_json: str, id_col: st
         from tokenizers import Tokenizer
 
         tok = Tokenizer.from_str(tokenizer_json)
-        for pdf in batches:
-            enc = tok.encode_batch(pdf["_text"].tolist(), add_special_tokens=False)
-            yield pd.DataFrame({id_col: pdf[id_col], "ids": [e.ids for e in enc]})
+        for batch in batches:
+            yield from encoded_parts(tok, batch, id_col, max_ids)
 
-    encoded = cut.mapInPandas(encode, schema)
-    return encoded.select(id_col, F.slice("ids", 1, max_ids).alias("ids")).withColumn("n_ids", F.size("ids"))
+    return cut.mapInPandas(encode, schema).withColumn("n_ids", F.size("ids"))
