@@ -40,3 +40,18 @@ def test_a_study_of_many_blocks_has_one_model(spark, monkeypatch, study_lines):
     assert len(found) == 18 and all(r["prediction"] == r["label_id"] for r in found)
     model = spark.read.parquet(f"{base}/out/model")
     assert model.count() == model.select("study", "feature").distinct().count()
+
+
+def test_final_runs_of_more_studies_take_no_more_jobs(spark, monkeypatch, study_lines):
+    jobs = []
+    for studies, block in ((1, 1024), (6, 1024), (2, 30)):
+        monkeypatch.setattr(grouped, "BLOCK", block)
+        base, group = study_lines(studies), f"final runs of {studies} studies"
+        spark.createDataFrame([], SCHEMAS["word_vectors"]).write.parquet(f"{base}/word_vectors.parquet")
+        spark.sparkContext.setJobGroup(group, "")
+        found = models.cast_lstm_final_runs(spark, base, out_dir=f"{base}/out").toPandas()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert len(found) == 1000 * studies and (found.groupby(["study", "run_id"])["n"].sum() == 9).all()
+        right = found[found["label_id"] == found["prediction"]].groupby(["study", "run_id"])["n"].sum()
+        assert (right / 9 == found.groupby(["study", "run_id"])["accuracy"].first()).all() and right.mean() > 8
+    assert 0 < jobs[1] < 1.5 * jobs[0]
