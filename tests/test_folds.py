@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from conftest_shared import table_dir
+from textcrate.operators import models as MD
 from textcrate.operators.folds import deal_folds
-from textcrate.plans.crossval import cast_cross_validation
+from textcrate.plans.crossval import cast_cross_validation, held_out_scores
 
 
 def check_folds(rows: list[tuple[int, int, int]], folds: int) -> None:
@@ -46,3 +47,12 @@ def test_every_chunk_is_tested_once(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/accuracy").count() == 6
     again = cast_cross_validation(spark, table_dir("sf0.01"), out_dir=str(tmp_path)).collect()
     assert sorted(again) == sorted(found)
+
+
+def test_texts_are_cut_into_words_once_for_all_folds(spark, monkeypatch, tmp_path):
+    calls, count = [], MD.term_counts
+    monkeypatch.setattr(MD, "term_counts", lambda *a, **k: calls.append(a) or count(*a, **k))
+    rows = spark.createDataFrame([(i, i % 2, i % 3, ("sun day", "moon night")[i % 2]) for i in range(30)], "id long, label_id int, fold int, text string")
+    found = held_out_scores(rows, 3, str(tmp_path)).collect()
+    assert len(calls) == 1 and "text" not in spark.read.parquet(f"{tmp_path}/terms").columns
+    assert len(found) == 30 and all(r["scores"][r["label_id"]] > 0.5 for r in found)

@@ -26,14 +26,15 @@ FEATURES = 1 << 14
 def held_out_scores(rows: DataFrame, folds: int, path: str) -> DataFrame:
     """``rows`` (text, label_id, ``fold``) with ``scores``, a probability per
     label from a classifier of all other folds, in place of the text; null if
-    those are empty. Each fold is written under ``path`` as it finishes."""
+    those are empty. Term counts and each fold are written under ``path`` as they finish."""
     kept = [c for c in rows.columns if c != "text"]
+    counts = built_table(rows.sparkSession, f"{path}/terms", lambda: MD.term_counts(rows, features=FEATURES))
 
     def run(fold: int) -> DataFrame:
-        here, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
+        here, others = counts.where(F.col("fold") == fold), counts.where(F.col("fold") != fold)
         if MD.is_empty(others):
             return here.select(*kept, F.lit(None).cast("array<double>").alias("scores"))
-        model = MD.text_classifier(max_iter=30, reg=1e-3, features=FEATURES, unit=True).fit(others)
+        model = MD.fit_terms(others, max_iter=30, reg=1e-3, unit=True)
         return model.transform(here).select(*kept, vector_to_array("prob").alias("scores"))
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
